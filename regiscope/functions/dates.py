@@ -36,5 +36,5 @@ def instant_literal(value: dt.datetime | str) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as timestamp_ntz, whatever the session zone."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(ts),
-                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

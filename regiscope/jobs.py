@@ -16,12 +16,23 @@ from regiscope.operators import quarantine as rules
 from regiscope.operators.normalize import NORMALIZED_COLS, normalize_providers
 from regiscope.operators.scoring import add_entity_name_and_type, add_quality
 from regiscope.operators.specialty import attach_primary_specialty
-from regiscope.plans import census_reports, reports, views
+from regiscope.plans import (census_reports, deactivations, inference, refresh, reports,
+                             updates, views)
 from regiscope.plans.clean import DEFAULT_RUN_TS, Lookups, clean_registry as build_clean
+from regiscope.schemas import EXPORT_COLS
+from regiscope.sinks import csv as csv_sink
 from regiscope.sources import census
 from regiscope.sources.crosswalk import county_names, load_zip_county as parse_crosswalk
-from regiscope.sources.tables import (CENSUS_PAYLOADS, COUNTY_NAMES, CROSSWALK, REGISTRY,
-                                      TAXONOMY, read_table)
+from regiscope.sources.tables import (CENSUS_PAYLOADS, COUNTY_NAMES, CROSSWALK, DEACTIVATIONS,
+                                      REGISTRY, TAXONOMY, WEEKLY_UPDATES, exact_path_glob,
+                                      read_table, table_path)
+from regiscope.streaming import deactivations as deactivation_stream_mod
+from regiscope.streaming import monitor
+from regiscope.streaming import updates as update_stream
+from regiscope.workspace import new_run_dir
+
+# Load time of the weekly update merge when a run passes none.
+DEFAULT_MERGE_TS = "2025-07-21 00:00:00"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -253,3 +264,127 @@ def county_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_npis_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct NPIs per raw practice state."""
     return reports.approx_distinct_npis_by_state(_table(spark, folder, REGISTRY))
+
+
+# ---- deactivations ----------------------------------------------------------------------
+
+def deactivation_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed NPI's current deactivation status."""
+    return deactivations.deactivation_latest_status(_table(spark, folder, DEACTIVATIONS),
+                                                    _table(spark, folder, REGISTRY))
+
+
+def deactivation_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table with deactivation dates and an is_active flag."""
+    status = deactivations.latest_status(
+        deactivations.deactivation_rows(_table(spark, folder, DEACTIVATIONS)))
+    return deactivations.deactivation_flags(clean_registry(spark, folder), status)
+
+
+def deactivated_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and deactivated clean providers per county."""
+    return deactivations.deactivated_by_county(deactivation_flags(spark, folder))
+
+
+# ---- weekly updates -----------------------------------------------------------------------
+
+def weekly_update_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table after merging the weekly update files."""
+    return updates.weekly_update_merge(clean_registry(spark, folder),
+                                       _table(spark, folder, WEEKLY_UPDATES),
+                                       lookups(spark, folder), DEFAULT_MERGE_TS)
+
+
+def update_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields changed and providers added by the weekly update merge."""
+    changes = updates.cleaned_winners(_table(spark, folder, WEEKLY_UPDATES), lookups(spark, folder),
+                                      DEFAULT_MERGE_TS)
+    return updates.update_change_audit(clean_registry(spark, folder), changes)
+
+
+def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Update rows older than the same provider's row in an earlier week."""
+    return updates.out_of_order_updates(_table(spark, folder, WEEKLY_UPDATES))
+
+
+def provider_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of each provider's tracked fields across the baseline and weekly files."""
+    return updates.provider_version_history(clean_registry(spark, folder),
+                                            _table(spark, folder, WEEKLY_UPDATES),
+                                            lookups(spark, folder))
+
+
+def entity_type_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted entity type of records set aside for an unreadable entity code."""
+    screened = rules.screen_registry(_table(spark, folder, REGISTRY))
+    return inference.entity_type_inference(screened.valid, screened.failed)
+
+
+# ---- exports and the full run -----------------------------------------------------------
+
+def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the export view as one fully quoted CSV file and read it back as text."""
+    target = f"{new_run_dir(spark, 'export')}/nppes_clean_export.csv"
+    csv_sink.export_csv_quoted(views.export_view(clean_registry(spark, folder), name=None), target)
+    return csv_sink.read_export(spark, target, EXPORT_COLS)
+
+
+def export_csv_plain(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the export view as minimally quoted CSV and read it back as text."""
+    target = f"{new_run_dir(spark, 'export')}/nppes_export_plain.csv"
+    csv_sink.export_csv_plain(views.export_view(clean_registry(spark, folder), name=None), target)
+    return csv_sink.read_export(spark, target, EXPORT_COLS)
+
+
+def registry_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the five inputs, rebuild the clean table, publish and export; rows per stage."""
+    inputs = refresh.RefreshInputs(
+        registry=table_path(folder, REGISTRY), taxonomy=table_path(folder, TAXONOMY),
+        zip_county=table_path(folder, CROSSWALK), county_names=table_path(folder, COUNTY_NAMES),
+        census_payloads=table_path(folder, CENSUS_PAYLOADS))
+    return refresh.registry_refresh_run(spark, inputs, new_run_dir(spark, "refresh"),
+                                        DEFAULT_RUN_TS, export_csv=True)
+
+
+# ---- streams ----------------------------------------------------------------------------
+
+def _file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .parquet(exact_path_glob(path)))
+
+
+def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    clean_registry(spark, folder).write.parquet(f"{run}/baseline")
+    return spark.read.parquet(f"{run}/baseline")
+
+
+def weekly_update_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the weekly update rows as a stream; the clean table after every row."""
+    run = new_run_dir(spark, "weekly-update-stream")
+    baseline = _stored_clean(spark, folder, run)
+    query = update_stream.start_update_stream(_file_stream(spark, folder, WEEKLY_UPDATES),
+                                              f"{run}/state", f"{run}/checkpoint")
+    query.awaitTermination()
+    return update_stream.current_clean_table(spark, baseline, f"{run}/state",
+                                             lookups(spark, folder))
+
+
+def deactivation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag deactivations as list rows stream in; the flagged clean table after every row."""
+    run = new_run_dir(spark, "deactivation-stream")
+    baseline = _stored_clean(spark, folder, run)
+    query = deactivation_stream_mod.start_deactivation_stream(
+        _file_stream(spark, folder, DEACTIVATIONS), f"{run}/state", f"{run}/checkpoint")
+    query.awaitTermination()
+    return deactivation_stream_mod.current_flags(spark, baseline, f"{run}/state")
+
+
+def update_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly update file, as its rows stream in: volume, providers and lateness."""
+    run = new_run_dir(spark, "update-arrivals")
+    query = monitor.start_monitor_stream(_file_stream(spark, folder, WEEKLY_UPDATES),
+                                         f"{run}/monitor", f"{run}/checkpoint")
+    query.awaitTermination()
+    return monitor.arrival_report(spark, f"{run}/monitor", _table(spark, folder, REGISTRY))

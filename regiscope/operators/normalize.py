@@ -12,14 +12,15 @@ from regiscope.schemas import CLEAN_WIDTHS, TAXONOMY_SLOT_COLS, TEXT_COLS
 NORMALIZED_COLS = (["npi", "entity_type_code"] + TEXT_COLS + ["provider_postal_code_clean"])
 
 
-def normalize_providers(valid: DataFrame, keep_slots: bool = True) -> DataFrame:
+def normalize_providers(valid: DataFrame, keep_slots: bool = True,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Normalize screened registry rows (raw columns plus the trimmed NPI in `_npi`).
 
     The 13 name and address columns lose leading and trailing spaces only, then keep
     their first n characters (the clean widths).  NULL and '' stay distinct.  The ZIP5 is
     the first five characters of the trimmed postal code when they are all digits; there
     is no zero padding.  With `keep_slots`, the raw taxonomy slots are carried along for
-    the primary specialty.
+    the primary specialty; `carry` names other columns to pass through unchanged.
     """
     extra = TAXONOMY_SLOT_COLS if keep_slots else []
     return valid.select(
@@ -28,4 +29,5 @@ def normalize_providers(valid: DataFrame, keep_slots: bool = True) -> DataFrame:
         *[trim_and_cut(F.col(c), CLEAN_WIDTHS[c]).alias(c) for c in TEXT_COLS],
         zip5(F.col("provider_postal_code")).alias("provider_postal_code_clean"),
         *extra,
+        *carry,
     )

@@ -42,6 +42,16 @@ class Lookups:
                                     census_population_rows(census_payloads))
         return cls(taxonomy_labels(taxonomy), zip_primary_county(candidates))
 
+    @classmethod
+    def from_loaded(cls, taxonomy: DataFrame, zip_county: DataFrame, names: DataFrame,
+                    census_rows: DataFrame | None) -> "Lookups":
+        """Lookups from stored tables: a loaded crosswalk and loaded census rows."""
+        if census_rows is None:
+            census_rows = zip_county.sparkSession.createDataFrame(
+                [], "name string, population int, state_fips string, county_fips string")
+        candidates = zip_candidates(zip_county, county_names(names), census_rows)
+        return cls(taxonomy_labels(taxonomy), zip_primary_county(candidates))
+
 
 def empty_text_for_nulls(raw: DataFrame, keep: tuple[str, ...] = ("npi",)) -> DataFrame:
     """Every NULL text value becomes '' (what a loader that writes NULL as an empty field did)."""
@@ -52,9 +62,12 @@ def empty_text_for_nulls(raw: DataFrame, keep: tuple[str, ...] = ("npi",)) -> Da
 
 def clean_valid_rows(valid: DataFrame, lookups: Lookups,
                      run_ts: dt.datetime | str = DEFAULT_RUN_TS,
-                     created_at=None, updated_at=None) -> DataFrame:
-    """Turn screened registry rows into clean-table rows, one per row given."""
-    providers = normalize_providers(valid)
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """Turn screened registry rows into clean-table rows, one per row given.
+
+    `carry` names input columns kept after the clean columns (such as an update's week).
+    """
+    providers = normalize_providers(valid, carry=carry)
     providers = attach_primary_specialty(providers, lookups.taxonomy)
     providers = add_entity_name_and_type(providers)
     providers = assign_county(providers, lookups.zip_winners)
@@ -63,10 +76,10 @@ def clean_valid_rows(valid: DataFrame, lookups: Lookups,
     providers = providers.withColumns({
         "primary_taxonomy_switch": F.lit(None).cast("string"),
         "zip_county_ratio": F.round(F.col("zip_county_ratio"), 4).cast("decimal(5,4)"),
-        "created_at": ts if created_at is None else created_at,
-        "updated_at": ts if updated_at is None else updated_at,
+        "created_at": ts,
+        "updated_at": ts,
     })
-    return providers.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
+    return providers.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS], *carry)
 
 
 def clean_registry(registry: DataFrame, lookups: Lookups,
