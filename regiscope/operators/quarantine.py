@@ -77,13 +77,25 @@ class Screened:
     failed: DataFrame
 
 
-def screen_registry(raw: DataFrame, check_duplicates: bool = True) -> Screened:
+def screen_registry(raw: DataFrame, check_duplicates: bool = True,
+                    empty_text: bool = False) -> Screened:
+    """Screen raw rows; with `empty_text`, missing text other than the NPI counts as ''.
+
+    The row-local rules give the same outcome for NULL and '' (both fail the code format,
+    neither is too long), so the replacement is applied to passing rows only, before
+    exact repeats and duplicates are found.  Applying it after the rule filter also keeps
+    the filter over plain columns, which keeps query planning cheap.
+    """
     cols = raw.columns
     rows = raw.withColumn(KEY, npi_key(F.col("npi"))).withColumn("_reason", row_rule_reason())
     rule_failed = (rows.where(F.col("_reason").isNotNull())
                    .groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("rows"))
                    .withColumnRenamed("_reason", "reason"))
     passing = rows.where(F.col("_reason").isNull()).drop("_reason")
+    if empty_text:
+        text = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
+        passing = passing.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
+                                   if c in text and c != "npi" else F.col(c) for c in cols], KEY)
     if not check_duplicates:
         valid = passing.dropDuplicates(cols)
         return Screened(valid, rule_failed)

@@ -53,13 +53,6 @@ class Lookups:
         return cls(taxonomy_labels(taxonomy), zip_primary_county(candidates))
 
 
-def empty_text_for_nulls(raw: DataFrame, keep: tuple[str, ...] = ("npi",)) -> DataFrame:
-    """Every NULL text value becomes '' (what a loader that writes NULL as an empty field did)."""
-    text_cols = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
-    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
-                        if c in text_cols and c not in keep else F.col(c) for c in raw.columns])
-
-
 def clean_valid_rows(valid: DataFrame, lookups: Lookups,
                      run_ts: dt.datetime | str = DEFAULT_RUN_TS,
                      carry: tuple[str, ...] = ()) -> DataFrame:
@@ -91,9 +84,8 @@ def clean_registry(registry: DataFrame, lookups: Lookups,
     as '', reproducing a loader that wrote NULL as an empty field: every address then
     counts as complete and the fallback primary code is always slot 1.
     """
-    raw = empty_text_for_nulls(registry) if nulls_as_empty else registry
-    return clean_valid_rows(screen_registry(raw).valid, lookups, run_ts)
+    return clean_valid_rows(screen_registry(registry, empty_text=nulls_as_empty).valid,
+                            lookups, run_ts)
 
 
-__all__ = ["CLEAN_COLS", "DEFAULT_RUN_TS", "Lookups", "clean_registry", "clean_valid_rows",
-           "empty_text_for_nulls"]
+__all__ = ["CLEAN_COLS", "DEFAULT_RUN_TS", "Lookups", "clean_registry", "clean_valid_rows"]

@@ -9,29 +9,29 @@ from regiscope.plans.clean import Lookups, clean_registry
 from regiscope.plans.reports import county_coverage_stats
 from regiscope.sources.census import census_population_rows
 from regiscope.sources.crosswalk import county_names, load_zip_county
-from tests.builders import census_payloads, registry_rows, slots
+from tests.builders import as_table, census_payloads, registry_rows, slots
 
 ADDR = {"provider_location_address_1": "1 MAIN ST", "provider_city": "TOWN", "provider_state": "TN"}
 
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    taxonomy = spark.createDataFrame(
+    taxonomy = as_table(spark.createDataFrame(
         [("A", "Group A", "Class A", None), ("B", "Group B", "Class B", "Spec B"),
          ("C", "Group C", "Class C", None)],
-        "code string, grouping string, classification string, specialization string")
-    names = spark.createDataFrame(
+        "code string, grouping string, classification string, specialization string"))
+    names = as_table(spark.createDataFrame(
         [(f, n, "TN", None, None, "1", "TENNESSEE", n) for f, n in
          [("47001", "ALPHA"), ("47003", "BETA"), ("47005", "GAMMA"), ("36103", "DELTA")]],
         "fipscounty string, countyname_fips string, state string, cbsa_code string, "
-        "cbsa_name string, ssa_code string, state_name string, countyname_rate string")
-    crosswalk = spark.createDataFrame(
+        "cbsa_name string, ssa_code string, state_name string, countyname_rate string"))
+    crosswalk = as_table(spark.createDataFrame(
         [(z, c, "CITY", "TN", "0", "0", "0", r) for z, c, r in
          [("37001", "47001", "0.87655"), ("37001", "47003", "0.12345"),
           ("37002", "47003", "0.3"), ("37002", "47005", "0.7"), ("37003", "47999", "1"),
           ("37004", "47999", "0.8"), ("37004", "47001", "0.2"), ("00501", "36103", "1")]],
         "zip string, county string, usps_zip_pref_city string, usps_zip_pref_state string, "
-        "res_ratio string, bus_ratio string, oth_ratio string, tot_ratio string")
+        "res_ratio string, bus_ratio string, oth_ratio string, tot_ratio string"))
     census = census_payloads(spark, [(1, "2025-04-15 06:00:00", 200, [
         ["NAME", "B01001_001E", "state", "county"],
         ["Alpha County, T", "12345", "47", "001"], ["Beta County, T", "67890", "47", "003"],
@@ -104,14 +104,15 @@ def test_failing_inputs(spark, inputs):
     extra = registry_rows(spark, [
         {"npi": "1000000021", "entity_type_code": "3"},
         {"npi": "1000000022", "entity_type_code": "1", "provider_postal_code": "11111"},
-        {"npi": " 1000000022", "entity_type_code": "1", "provider_postal_code": "22222"},
+        {"npi": "1000000022 ", "entity_type_code": "1", "provider_postal_code": "22222"},
+        {"npi": " 1000000025", "entity_type_code": "1"},
         {"npi": "1000000023", "entity_type_code": "1", "provider_last_name": "X" * 101},
         {"npi": "1000000024", "entity_type_code": "2"},
         {"npi": "1000000024", "entity_type_code": "2"},
     ])
     reasons = {(r["npi"].strip(), r["reason"], r["rows"]) for r in registry_quarantine(extra).collect()}
     assert reasons == {("1000000021", "entity_code_value", 1), ("1000000022", "duplicate_npi", 1),
-                       ("1000000023", "too_long", 1)}
+                       ("1000000023", "too_long", 1), ("1000000025", "too_long", 1)}
     valid = {r["_npi"] for r in screen_registry(extra).valid.collect()}
     assert valid == {"1000000024"}
 
