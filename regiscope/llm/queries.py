@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiscope.llm.decontamination import contamination
 from regiscope.llm.near_duplicates import near_duplicates
+from regiscope.llm.packing import pack_documents, ranks_file
 from regiscope.sources.tables import read_table
 
 
@@ -22,3 +23,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into 1,024-token sequences, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), ranks_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
