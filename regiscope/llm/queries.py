@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscope.llm.decontamination import contamination
+from regiscope.llm.language_id import identify_languages, vocabulary_file
 from regiscope.llm.near_duplicates import near_duplicates
 from regiscope.llm.packing import pack_documents, ranks_file
 from regiscope.sources.tables import read_table
@@ -30,3 +31,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, folder, "documents"), ranks_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three of four documents."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs, docs.where(~held_out), vocabulary_file())
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
