@@ -24,6 +24,7 @@ MAX_PIECE = 12  # longest vocabulary piece that is used, in letters
 SAMPLE_PER_LANGUAGE = 400  # labelled texts that the probabilities are fitted on, per language
 ITERATIONS = 3
 KNOWN_WORDS = 400_000  # word scores that a task remembers; they are recomputed when forgotten
+TEXTS_AT_ONCE = 500  # texts whose new words are scored together
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x100000001B3)
@@ -161,25 +162,25 @@ def _predict(languages: list[str], table: PieceTable, probability: np.ndarray, c
         scores = np.empty((0, len(languages)))
         for batch in batches:
             predicted, certain = [], []
-            for text in batch["text"]:
-                words = words_of(text)
-                if not words or not languages:
-                    predicted.append(UNDETERMINED)
-                    certain.append(0.0)
-                    continue
-                fresh = list(set(words).difference(known))
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [words_of(t) for t in batch["text"].iloc[at:at + TEXTS_AT_ONCE]]
+                fresh = set().union(*texts).difference(known)
                 if len(known) + len(fresh) > KNOWN_WORDS:
-                    known, fresh, scores = {}, list(set(words)), scores[:0]
-                if fresh:
-                    known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-                    parts = [forward(table, probability, fresh[at:at + 4096])
-                             for at in range(0, len(fresh), 4096)]
-                    scores = np.concatenate([scores, *parts])
-                rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                total = scores[rows].sum(axis=0)
-                best = int(total.argmax())
-                predicted.append(languages[best])
-                certain.append(float(1 / np.exp(total - total[best]).sum()))
+                    known, fresh, scores = {}, set().union(*texts), scores[:0]
+                fresh = sorted(fresh, key=len)
+                known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
+                scores = np.concatenate([scores] + [forward(table, probability, fresh[i:i + 4096])
+                                                    for i in range(0, len(fresh), 4096)])
+                for words in texts:
+                    if not words or not languages:
+                        predicted.append(UNDETERMINED)
+                        certain.append(0.0)
+                        continue
+                    rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+                    total = scores[rows].sum(axis=0)
+                    best = int(total.argmax())
+                    predicted.append(languages[best])
+                    certain.append(float(1 / np.exp(total - total[best]).sum()))
             yield batch[columns].assign(lang_pred=predicted, score=certain)
     return run
 
