@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from regiscope.llm.decontamination import contamination
 from regiscope.llm.language_id import identify_languages, vocabulary_file
+from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
 from regiscope.llm.packing import pack_documents, ranks_file
+from regiscope.llm.url_templates import judge_urls, url_path
 from regiscope.sources.tables import read_table
 
 
@@ -39,3 +41,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = identify_languages(docs, docs.where(~held_out), vocabulary_file())
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+# (host, path, verdict)
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
+             ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
+             ("net", "/fr/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    A page shows the document whose id is the last number of its path; it is bad when that document
+    is labelled toxic or of low quality.
+    """
+    labels = read_table(spark, folder, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        F.max((F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0))
+        .alias("bad"))
+    number = F.regexp_extract(url_path(F.col("url")), r"(\d+)\D*$", 1)
+    pages = (read_table(spark, folder, "pages").select("page_id", "url", number.alias("number"))
+             .withColumn("doc_id", F.expr("try_cast(number as bigint)")))
+    return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
