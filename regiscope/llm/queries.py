@@ -10,6 +10,7 @@ from regiscope.llm.language_id import identify_languages, vocabulary_file
 from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
 from regiscope.llm.packing import pack_documents, ranks_file
+from regiscope.llm.quality_rules import quality_outliers
 from regiscope.llm.url_templates import judge_urls, url_path
 from regiscope.sources.tables import read_table
 
@@ -67,3 +68,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = (read_table(spark, folder, "pages").select("page_id", "url", number.alias("number"))
              .withColumn("doc_id", F.expr("try_cast(number as bigint)")))
     return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Base statistics of every document, and whether base rules and outlier limits keep it."""
+    return quality_outliers(read_table(spark, folder, "documents"))
