@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscope.llm.decontamination import contamination
+from regiscope.llm.html_text import extract_main_text
 from regiscope.llm.language_id import identify_languages, vocabulary_file
 from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
@@ -73,3 +74,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Base statistics of every document, and whether base rules and outlier limits keep it."""
     return quality_outliers(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
