@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from regiscope.workspace import new_run_dir
 
 MIN_WORDS = 25  # shorter chunks are left alone
+OUTPUT = ["n_removed", "removed_words"]
 BOUNDARY_CLASSES = 4  # short lines per chunk, on average
 
 
@@ -25,7 +26,7 @@ def _word_count(text: Column) -> Column:
 
 
 def with_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` (doc_id, text) with its chunks in order; joined by line breaks they are the text."""
+    """`docs` with the chunks of its text in order; joined by line breaks they are the text."""
     lines = docs.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     marked = lines.withColumn("marks", F.transform("lines", lambda line: F.struct(
         F.xxhash64(line).alias("hash"), (_word_count(line) >= min_words).alias("long"))))
@@ -41,16 +42,16 @@ def with_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     chunks = F.transform("ends", lambda end, i: F.array_join(F.slice(
         "lines", F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 2,
         end - F.coalesce(F.get("ends", i - 1), F.lit(-1))), "\n"))
-    return cut.select("doc_id", "text", chunks.alias("chunks"))
+    return cut.select(*docs.columns, chunks.alias("chunks"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every document without the passages that an earlier document, or it itself, already has.
 
-    Earlier means a smaller doc_id, then a place further up.  Returns doc_id, text,
-    n_removed (passages) and removed_words.  A null text stays null, and a text that has
-    nothing but repeated passages becomes empty.  Rows without doc_id are left out; a repeated
-    row is returned as often, with the same passages removed.  Other columns are not read.
+    Earlier means a smaller doc_id, then a place further up.  Returns the columns of `docs` with
+    the new text, and n_removed (passages) and removed_words, which replace columns of that name.
+    A null text stays null, and a text that has nothing but repeated passages becomes empty.  Rows
+    without doc_id are left out; a repeated row is returned as often, with the same passages removed.
     """
     spark = docs.sparkSession
     run_dir = new_run_dir(spark, "line-dedup")
@@ -59,8 +60,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         df.write.parquet(f"{run_dir}/{name}")
         return spark.read.parquet(f"{run_dir}/{name}")
 
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    chunked = with_chunks(docs, min_words)
+    rows = docs.where("doc_id is not null").select(
+        "doc_id", "text", F.struct(*[c for c in docs.columns if c not in OUTPUT]).alias("row"))
+    chunked = with_chunks(rows.select("doc_id", "text"), min_words)
     # An inner explode would add a filter that computes the chunks over again for each line.
     placed = chunked.select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk"))
     keys = stored(placed.where(_word_count(F.col("chunk")) >= min_words)
@@ -76,12 +78,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     later = (seen.join(first, "chunk").where(F.struct("doc_id", "place") != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set("place").alias("later")))
 
-    joined = chunked.join(stored(later, "later"), "doc_id", "left")
+    joined = with_chunks(rows, min_words).join(stored(later, "later"), "doc_id", "left")
     kept = F.filter("chunks", lambda _, i: ~F.array_contains("later", i))
     removed = F.filter("chunks", lambda _, i: F.array_contains("later", i))
     words = F.aggregate(removed, F.lit(0), lambda total, c: total + _word_count(c))
-    return joined.select(
-        "doc_id",
-        F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("later").isNull(), 0).otherwise(F.size("later")).cast("long").alias("n_removed"),
+    text = F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    changed = joined.select(
+        F.col("row").withField("text", text).alias("row"),
+        F.coalesce(F.size("later"), F.lit(0)).cast("long").alias("n_removed"),
         F.when(F.col("later").isNull(), 0).otherwise(words).cast("long").alias("removed_words"))
+    return changed.select("row.*", *OUTPUT)

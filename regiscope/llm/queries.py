@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope.llm.cotraining import classify_quality
 from regiscope.llm.decontamination import contamination
 from regiscope.llm.html_text import extract_main_text
 from regiscope.llm.language_id import identify_languages, vocabulary_file
@@ -47,7 +48,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
-    return remove_repeated_passages(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs)
 
 
 # (host, path, verdict)
@@ -80,3 +82,11 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is of good quality and not toxic."""
+    labels = read_table(spark, folder, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return classify_quality(read_table(spark, folder, "documents"), labels,
+                            ["lang", "source", "n_chars"])
