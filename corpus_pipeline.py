@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscope.llm.decontamination import contamination
+from regiscope.llm.id_filter import without_ids
 from regiscope.llm.language_id import UNDETERMINED, identify_languages, vocabulary_file
 from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
@@ -18,11 +19,17 @@ from regiscope.sources.tables import read_table
 from regiscope.workspace import new_run_dir
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """`docs` without the rejected ones, which are written first, so that few texts are shuffled."""
+    path = new_run_dir(docs.sparkSession, "rejected")
+    rejected.select("doc_id").write.parquet(path)
+    return without_ids(docs, docs.sparkSession.read.parquet(path))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; the others have no text or no letters."""
     found = identify_languages(docs, docs, vocabulary_file())
-    rejected = found.where(F.col("lang_pred") == UNDETERMINED)
-    return docs.join(rejected, "doc_id", "left_anti")
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +43,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     found = contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0"), "doc_id", "left_anti")
+    return _without(docs, found.where("n_hit > 0"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

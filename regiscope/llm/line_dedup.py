@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiscope.llm.id_filter import split_by_ids
 from regiscope.workspace import new_run_dir
 
 MIN_WORDS = 25  # shorter chunks are left alone
@@ -42,7 +43,9 @@ def with_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     chunks = F.transform("ends", lambda end, i: F.array_join(F.slice(
         "lines", F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 2,
         end - F.coalesce(F.get("ends", i - 1), F.lit(-1))), "\n"))
-    return cut.select(*docs.columns, chunks.alias("chunks"))
+    # Spark would copy these expressions into later filters and compute them again for each line;
+    # it moves no filter below a generator.
+    return cut.select(*docs.columns, F.explode_outer(F.array(chunks)).alias("chunks"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -62,23 +65,24 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     rows = docs.where("doc_id is not null").select(
         "doc_id", "text", F.struct(*[c for c in docs.columns if c not in OUTPUT]).alias("row"))
-    chunked = with_chunks(rows.select("doc_id", "text"), min_words)
-    # An inner explode would add a filter that computes the chunks over again for each line.
-    placed = chunked.select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk"))
+    texts = rows.select("doc_id", "text")
+    placed = with_chunks(texts, min_words).select(
+        "doc_id", F.posexplode("chunks").alias("place", "chunk"))
     keys = stored(placed.where(_word_count(F.col("chunk")) >= min_words)
                   .select("doc_id", "place", F.xxhash64("chunk").alias("hash")), "keys")
     repeated = keys.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = (keys.join(repeated, "hash").groupBy("doc_id")
-                .agg(F.collect_set("place").alias("places")))
-    seen = (chunked.join(suspects, "doc_id")
-            .select("doc_id", F.explode_outer("places").alias("place"), "chunks")
-            .select("doc_id", "place", F.get("chunks", F.col("place")).alias("chunk")))
-    seen = stored(seen, "suspects")
+    suspects = stored(keys.join(repeated, "hash").groupBy("doc_id")
+                      .agg(F.collect_set("place").alias("places")), "suspects")
+    asked = split_by_ids(texts, suspects)[0].join(suspects, "doc_id")
+    seen = stored(with_chunks(asked, min_words)
+                  .select("doc_id", F.explode("places").alias("place"), "chunks")
+                  .select("doc_id", "place", F.get("chunks", F.col("place")).alias("chunk")), "seen")
     first = seen.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    later = (seen.join(first, "chunk").where(F.struct("doc_id", "place") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("place").alias("later")))
+    later = stored(seen.join(first, "chunk").where(F.struct("doc_id", "place") != F.col("first"))
+                   .groupBy("doc_id").agg(F.collect_set("place").alias("later")), "later")
 
-    joined = with_chunks(rows, min_words).join(stored(later, "later"), "doc_id", "left")
+    maybe, unchanged = split_by_ids(rows, later)
+    joined = with_chunks(maybe.join(later, "doc_id", "left"), min_words)
     kept = F.filter("chunks", lambda _, i: ~F.array_contains("later", i))
     removed = F.filter("chunks", lambda _, i: F.array_contains("later", i))
     words = F.aggregate(removed, F.lit(0), lambda total, c: total + _word_count(c))
@@ -87,4 +91,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         F.col("row").withField("text", text).alias("row"),
         F.coalesce(F.size("later"), F.lit(0)).cast("long").alias("n_removed"),
         F.when(F.col("later").isNull(), 0).otherwise(words).cast("long").alias("removed_words"))
-    return changed.select("row.*", *OUTPUT)
+    none = F.lit(0).cast("long")
+    return (unchanged.select("row", none.alias("n_removed"), none.alias("removed_words"))
+            .union(changed).select("row.*", *OUTPUT))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from regiscope.llm.components import connected_components
+from regiscope.llm.id_filter import split_by_ids
 from regiscope.llm.words import MULTIPLIER, mix, shingle_set
 from regiscope.workspace import new_run_dir
 
@@ -250,7 +251,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 .mapInPandas(_candidates(least, leaf), "cluster long, members array<long>")
                 .dropDuplicates(["cluster"]))
     asked = stored(clusters.select("cluster", F.explode("members").alias("doc_id")), "clusters")
-    links = (asked.join(texts, "doc_id").groupBy("cluster")
+    links = (asked.join(split_by_ids(texts, asked)[0], "doc_id").groupBy("cluster")
              .applyInPandas(_confirm(shingle_words, percent), "a long, b long"))
     labels = connected_components(links, run_dir)
 
