@@ -27,4 +27,4 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """`docs` without the rows whose doc_id is in `ids`."""
     maybe, never = split_by_ids(docs, ids)
-    return never.union(maybe.join(ids, "doc_id", "left_anti").select(docs.columns))
+    return never.union(maybe.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns))

@@ -63,6 +63,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         df.write.parquet(f"{run_dir}/{name}")
         return spark.read.parquet(f"{run_dir}/{name}")
 
+    # Both sides of the joins below grow with the corpus, so they are merge joins at every size.
     rows = docs.where("doc_id is not null").select(
         "doc_id", "text", F.struct(*[c for c in docs.columns if c not in OUTPUT]).alias("row"))
     texts = rows.select("doc_id", "text")
@@ -71,18 +72,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     keys = stored(placed.where(_word_count(F.col("chunk")) >= min_words)
                   .select("doc_id", "place", F.xxhash64("chunk").alias("hash")), "keys")
     repeated = keys.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = stored(keys.join(repeated, "hash").groupBy("doc_id")
+    suspects = stored(keys.join(repeated.hint("merge"), "hash").groupBy("doc_id")
                       .agg(F.collect_set("place").alias("places")), "suspects")
-    asked = split_by_ids(texts, suspects)[0].join(suspects, "doc_id")
+    asked = split_by_ids(texts, suspects)[0].join(suspects.hint("merge"), "doc_id")
     seen = stored(with_chunks(asked, min_words)
                   .select("doc_id", F.explode("places").alias("place"), "chunks")
                   .select("doc_id", "place", F.get("chunks", F.col("place")).alias("chunk")), "seen")
     first = seen.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    later = stored(seen.join(first, "chunk").where(F.struct("doc_id", "place") != F.col("first"))
+    later = stored(seen.join(first.hint("merge"), "chunk").where(F.struct("doc_id", "place") != F.col("first"))
                    .groupBy("doc_id").agg(F.collect_set("place").alias("later")), "later")
 
     maybe, unchanged = split_by_ids(rows, later)
-    joined = with_chunks(maybe.join(later, "doc_id", "left"), min_words)
+    joined = with_chunks(maybe.join(later.hint("merge"), "doc_id", "left"), min_words)
     kept = F.filter("chunks", lambda _, i: ~F.array_contains("later", i))
     removed = F.filter("chunks", lambda _, i: F.array_contains("later", i))
     words = F.aggregate(removed, F.lit(0), lambda total, c: total + _word_count(c))

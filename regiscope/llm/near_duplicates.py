@@ -251,7 +251,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 .mapInPandas(_candidates(least, leaf), "cluster long, members array<long>")
                 .dropDuplicates(["cluster"]))
     asked = stored(clusters.select("cluster", F.explode("members").alias("doc_id")), "clusters")
-    links = (asked.join(split_by_ids(texts, asked)[0], "doc_id").groupBy("cluster")
+    links = (asked.hint("merge").join(split_by_ids(texts, asked)[0], "doc_id").groupBy("cluster")
              .applyInPandas(_confirm(shingle_words, percent), "a long, b long"))
     labels = connected_components(links, run_dir)
 
@@ -259,6 +259,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
               .select("high", "low", F.coalesce("component", "first_id").alias("component")))
     component = F.coalesce("component", "doc_id")
-    return (sets.select("doc_id", "n_shingles", "high", "low").join(groups, ["high", "low"], "left")
+    return (sets.select("doc_id", "n_shingles", "high", "low").join(groups.hint("merge"), ["high", "low"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     (F.col("doc_id") == component).alias("kept")))
