@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +45,26 @@ def name_features(rows: DataFrame) -> DataFrame:
 FEATURES = [f"f_{c}" for c in NAME_FIELDS] + ["f_business_word", "f_org_words"]
 
 
-def train_entity_model(training: DataFrame):
-    """Fit the model on rows with `label` 1.0 for organizations and 0.0 for individuals."""
+def train_entity_model(training: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and weights learned from rows with `label` 1.0 (organization) or 0.0 (individual).
+
+    Only the numbers are returned: a fitted model keeps its training summary, and with it the
+    session, which cannot be sent to executors.
+    """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0)])
-    return pipeline.fit(name_features(training))
+    model = pipeline.fit(name_features(training)).stages[-1]
+    return float(model.intercept), [float(w) for w in model.coefficients]
 
 
-def predict_entity_type(model, rows: DataFrame) -> DataFrame:
+def predict_entity_type(model: tuple[float, list[float]], rows: DataFrame) -> DataFrame:
     """Rows with p_organization and predicted_type ('Organization' above 0.5)."""
-    scored = model.transform(name_features(rows))
-    p = vector_to_array(F.col("probability"))[1]
-    return (scored.withColumn("p_organization", p)
+    intercept, weights = model
+    margin = F.lit(intercept)
+    for name, weight in zip(FEATURES, weights):
+        margin = margin + F.col(name) * weight
+    return (name_features(rows).withColumn("p_organization", 1 / (1 + F.exp(-margin)))
             .withColumn("predicted_type",
                         F.when(F.col("p_organization") > 0.5, "Organization").otherwise("Individual")))
 

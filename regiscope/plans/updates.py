@@ -12,7 +12,7 @@ from regiscope.functions.dates import instant_literal, ntz_literal, parse_mdy
 from regiscope.operators.merge import upsert_by_key
 from regiscope.operators.quarantine import KEY, row_rule_reason
 from regiscope.plans.clean import Lookups, clean_valid_rows
-from regiscope.schemas import CLEAN_COLUMNS
+from regiscope.schemas import CLEAN_COLUMNS, REGISTRY_COLS
 
 # Columns of an update file beyond the registry's own.
 UPDATE_META_COLS = ["source_file", "file_week_start", "ingested_at"]
@@ -38,8 +38,7 @@ def winner_order(include_week: bool = True) -> Column:
     then arrival; a hash of the row breaks any remaining tie deterministically."""
     parts = ([F.col("file_week_start")] if include_week else []) + [
         parse_mdy(F.col("last_update_date")), F.col("ingested_at"),
-        F.xxhash64(*[F.col(c) for c in ("npi", "entity_type_code", "provider_postal_code",
-                                        "provider_location_address_1", "last_update_date")])]
+        F.xxhash64(*REGISTRY_COLS)]
     return F.struct(*parts)
 
 

@@ -22,12 +22,23 @@ LOAD_FIELDS = [CENSUS_NAME, CENSUS_POPULATION, CENSUS_STATE, CENSUS_COUNTY]
 _INNER_BREAK = r"[\t\n\r]"
 
 
+def _is_text_matrix(body: Column) -> Column:
+    """Whether a body is nothing but an array of arrays of strings or nulls.
+
+    from_json alone also takes numbers for text and ignores what follows the array.
+    """
+    values = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|null', "v")
+    shape = F.regexp_replace(values, r"[ \t\r\n]", "")
+    rows = F.regexp_replace(shape, r"\[(?:v(?:,v)*+)?+\]", "r")
+    return (shape == "[]") | (F.regexp_replace(rows, "r,(?=r)", "") == "[r]")
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per reply with its parsed matrix (`rows_`, NULL when not parseable) and header."""
-    parsed = F.from_json(F.col("body"), MATRIX_TYPE)
+    parsed = F.when(_is_text_matrix(F.col("body")), F.from_json(F.col("body"), MATRIX_TYPE))
     return (payloads
             .select("payload_id", "fetched_at", "http_status", parsed.alias("rows_"))
-            .withColumn("header_", F.col("rows_")[0]))
+            .withColumn("header_", F.get("rows_", F.lit(0))))
 
 
 def _has_fields(fields: list[str]) -> Column:

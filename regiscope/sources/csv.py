@@ -8,7 +8,7 @@ reads as NULL and a quoted empty field as '', so the two stay distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscope.schemas import PUBLISHED_HEADERS, REGISTRY_COLS
@@ -21,10 +21,15 @@ _READ_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"',
                  "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST", "inferSchema": False}
 
 
+def _column(name: str) -> Column:
+    """A column by its whole name; published headers contain dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every header column as text, unrenamed."""
     raw = spark.read.options(**_READ_OPTIONS).csv(path)
-    return raw.withColumns({c: F.when(F.col(c) != _NEVER, F.col(c)) for c in raw.columns})
+    return raw.withColumns({c: F.when(_column(c) != _NEVER, _column(c)) for c in raw.columns})
 
 
 def read_csv_mapped(spark: SparkSession, path: str, relevant_columns: list[str],
@@ -42,9 +47,9 @@ def read_csv_mapped(spark: SparkSession, path: str, relevant_columns: list[str],
         missing = [c for c in relevant_columns if c not in df.columns]
         if missing:
             raise ValueError(f"columns not in the CSV header: {missing}")
-        df = df.select(*relevant_columns)
-    df = df.select(*[F.col(f"`{c}`").cast(overrides[c]).alias(c) if c in overrides
-                     else F.col(f"`{c}`") for c in df.columns])
+        df = df.select(*map(_column, relevant_columns))
+    df = df.select(*[_column(c).cast(overrides[c]).alias(c) if c in overrides
+                     else _column(c) for c in df.columns])
     if relevant_columns:
         df = df.withColumnsRenamed({c: column_mapping[c] for c in df.columns
                                     if c in column_mapping})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,11 +12,14 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir` (shared storage on a cluster).
 
-    Only when the session names none, as in a local trial, a fresh local folder is made
-    and set as the checkpoint folder.
+    Only when a local session names none, as in a trial, a fresh local folder is made and set
+    as the checkpoint folder.  On a cluster that is an error, since every machine would write
+    to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="regiscope-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -95,3 +95,14 @@ def test_published_registry_round_trip(spark, scratch_dir):
     back = read_published_registry(spark, path)
     assert back.columns == REGISTRY_COLS
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_headers_with_dots(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "dots.csv")
+    header = "Provider Business Mailing Address Country Code (If outside U.S.)"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f'"NPI","{header}"\n"0001","CA"\n"0002",\n')
+    everything = read_csv_mapped(spark, path, [], {})
+    assert everything.columns == ["NPI", header]
+    mapped = read_csv_mapped(spark, path, [header], {header: "country"}, {header: "string"})
+    assert [tuple(r) for r in mapped.collect()] == [("CA",), (None,)]

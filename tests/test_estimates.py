@@ -38,8 +38,9 @@ def test_entity_type_model_accuracy(spark):
     assert right / scored.count() >= 0.97
 
 
-def test_entity_type_inference_rows(spark):
+def test_entity_type_inference_after_an_observed_write(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.001")
+    spark.range(3).observe("rows", F.count("*")).write.parquet(os.path.join(scratch_dir, "out"))
     out = jobs.entity_type_inference(spark, folder)
     rows = out.collect()
     assert out.columns == ["npi", "predicted_type", "p_organization"]
