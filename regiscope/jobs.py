@@ -16,11 +16,12 @@ from regiscope.operators import quarantine as rules
 from regiscope.operators.normalize import NORMALIZED_COLS, normalize_providers
 from regiscope.operators.scoring import add_entity_name_and_type, add_quality
 from regiscope.operators.specialty import attach_primary_specialty
-from regiscope.plans import (census_reports, deactivations, inference, refresh, reports,
-                             updates, views)
+from regiscope.plans import (census_reports, county_moves, county_repairs, deactivations, inference,
+                             refresh, reports, stored, updates, views)
 from regiscope.plans.clean import DEFAULT_RUN_TS, Lookups, clean_registry as build_clean
 from regiscope.schemas import EXPORT_COLS
 from regiscope.sinks import csv as csv_sink
+from regiscope.sinks.store import TableStore
 from regiscope.sources import census
 from regiscope.sources.crosswalk import county_names, load_zip_county as parse_crosswalk
 from regiscope.sources.tables import (CENSUS_PAYLOADS, COUNTY_NAMES, CROSSWALK, DEACTIVATIONS,
@@ -54,6 +55,18 @@ def _valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rules.screen_registry(_table(spark, folder, REGISTRY)).valid
 
 
+def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    clean_registry(spark, folder).write.parquet(f"{run}/baseline")
+    return spark.read.parquet(f"{run}/baseline")
+
+
+def _clean_store(spark: SparkSession, folder: str, label: str) -> TableStore:
+    """A new table store that holds the clean table."""
+    store = TableStore(spark, new_run_dir(spark, label))
+    store.write(stored.CLEAN_TABLE, clean_registry(spark, folder), keep_when_empty=False)
+    return store
+
+
 # ---- registry rules and cleaning ------------------------------------------------------
 
 def clean_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,11 +150,22 @@ def ratio_weighted_county_counts(spark: SparkSession, folder: str) -> DataFrame:
                                             parse_crosswalk(_table(spark, folder, CROSSWALK)))
 
 
+def recover_missing_counties(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers that get another county once their damaged or missing ZIP is repaired."""
+    return county_repairs.recover_missing_counties(clean_registry(spark, folder),
+                                                   _table(spark, folder, CROSSWALK),
+                                                   lookups(spark, folder).zip_winners)
+
+
 # ---- census ---------------------------------------------------------------------------
 
 def census_population_load(spark: SparkSession, folder: str) -> DataFrame:
-    """County population rows of every good saved census reply."""
-    return census.census_population_load(_table(spark, folder, CENSUS_PAYLOADS))
+    """The stored census table after appending every good saved reply to it."""
+    store = TableStore(spark, new_run_dir(spark, "census"))
+    payloads = _table(spark, folder, CENSUS_PAYLOADS)
+    appended = stored.append_census_replies(store, payloads)
+    return (store.read(stored.CENSUS_TABLE) if appended
+            else census.census_population_load(payloads))
 
 
 def census_payload_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +201,13 @@ def county_specialty_gaps(spark: SparkSession, folder: str) -> DataFrame:
                                                 clean_registry(spark, folder))
 
 
+def county_taxonomy_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers per 100,000 residents per county and grouping, with shortage ranks."""
+    latest = census_reports.census_latest_population(_census_rows(spark, folder))
+    return census_reports.county_taxonomy_density(latest, _table(spark, folder, TAXONOMY),
+                                                  clean_registry(spark, folder))
+
+
 # ---- views and reports over the clean table --------------------------------------------
 
 def export_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,9 +307,14 @@ def deactivation_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def deactivation_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table with deactivation dates and an is_active flag."""
-    status = deactivations.latest_status(
-        deactivations.deactivation_rows(_table(spark, folder, DEACTIVATIONS)))
-    return deactivations.deactivation_flags(clean_registry(spark, folder), status)
+    store = _clean_store(spark, folder, "deactivation-flags")
+    stored.store_deactivation_flags(store, _table(spark, folder, DEACTIVATIONS))
+    return store.read(stored.FLAGGED_TABLE)
+
+
+def reactivated_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers that are active again after a deactivation, with the gap in days."""
+    return deactivations.reactivated_providers(deactivation_latest_status(spark, folder))
 
 
 def deactivated_by_county(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,10 +325,35 @@ def deactivated_by_county(spark: SparkSession, folder: str) -> DataFrame:
 # ---- weekly updates -----------------------------------------------------------------------
 
 def weekly_update_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table after merging the weekly update files."""
-    return updates.weekly_update_merge(clean_registry(spark, folder),
-                                       _table(spark, folder, WEEKLY_UPDATES),
-                                       lookups(spark, folder), DEFAULT_MERGE_TS)
+    """The stored clean table after merging the weekly update files into it."""
+    store = _clean_store(spark, folder, "weekly-update-merge")
+    stored.merge_weekly_updates(store, _table(spark, folder, WEEKLY_UPDATES),
+                                lookups(spark, folder), DEFAULT_MERGE_TS)
+    return store.read(stored.CLEAN_TABLE)
+
+
+def current_provider_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider with weekly updates, deactivation status and county measures applied."""
+    store = _clean_store(spark, folder, "provider-database")
+    stored.bring_up_to_date(store, _table(spark, folder, WEEKLY_UPDATES),
+                            _table(spark, folder, DEACTIVATIONS),
+                            _table(spark, folder, CENSUS_PAYLOADS), lookups(spark, folder),
+                            DEFAULT_MERGE_TS)
+    return store.read(stored.CLEAN_TABLE)
+
+
+def provider_address_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers that weekly updates move to another county, and when."""
+    return county_moves.provider_address_changes(clean_registry(spark, folder),
+                                                 _table(spark, folder, WEEKLY_UPDATES),
+                                                 lookups(spark, folder).zip_winners)
+
+
+def weekly_county_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers per county before and after each update week, added and moved."""
+    clean = _stored_clean(spark, folder, new_run_dir(spark, "county-flow"))
+    return county_moves.weekly_county_flow(clean, _table(spark, folder, WEEKLY_UPDATES),
+                                           lookups(spark, folder).zip_winners)
 
 
 def update_change_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,12 +399,9 @@ def export_csv_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the five inputs, rebuild the clean table, publish and export; rows per stage."""
-    inputs = refresh.RefreshInputs(
-        registry=table_path(folder, REGISTRY), taxonomy=table_path(folder, TAXONOMY),
-        zip_county=table_path(folder, CROSSWALK), county_names=table_path(folder, COUNTY_NAMES),
-        census_payloads=table_path(folder, CENSUS_PAYLOADS))
-    return refresh.registry_refresh_run(spark, inputs, new_run_dir(spark, "refresh"),
-                                        DEFAULT_RUN_TS, export_csv=True)
+    return refresh.registry_refresh_run(spark, refresh.stored_inputs(spark, folder),
+                                        new_run_dir(spark, "refresh"), DEFAULT_RUN_TS,
+                                        export_csv=True)
 
 
 # ---- streams ----------------------------------------------------------------------------
@@ -355,11 +413,6 @@ def _file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
             .parquet(exact_path_glob(path)))
 
 
-def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    clean_registry(spark, folder).write.parquet(f"{run}/baseline")
-    return spark.read.parquet(f"{run}/baseline")
-
-
 def weekly_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the weekly update rows as a stream; the clean table after every row."""
     run = new_run_dir(spark, "weekly-update-stream")

@@ -102,7 +102,7 @@ def screen_registry(raw: DataFrame, check_duplicates: bool = True,
 
     repeated = (passing.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(KEY, F.lit(True).alias("_multi")))
-    marked = passing.join(broadcast_if_small(repeated), KEY, "left")
+    marked = passing.join(broadcast_if_small(repeated, persist=True), KEY, "left")
     singles = marked.where(F.col("_multi").isNull()).drop("_multi")
     multi = (marked.where(F.col("_multi")).groupBy(*cols, KEY)
              .agg(F.count(F.lit(1)).alias("_rows")))

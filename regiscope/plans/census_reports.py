@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiscope.operators.joins import broadcast_if_small
+from regiscope.operators.specialty import taxonomy_labels
 from regiscope.sources.census import MEASURE_FIELDS, census_measure_rows
 
 
@@ -87,3 +88,26 @@ def county_specialty_gaps(latest_population: DataFrame, taxonomy: DataFrame, cle
     missing = F.array_except(all_groupings,
                              F.coalesce(F.col("_covered"), F.array().cast("array<string>")))
     return joined.select("county_fips", F.explode(missing).alias("grouping"), "name", "population")
+
+
+def county_taxonomy_density(latest_population: DataFrame, taxonomy: DataFrame,
+                            clean: DataFrame) -> DataFrame:
+    """Providers per 100,000 residents of every populated county and taxonomy grouping.
+
+    Within a grouping the county with the fewest providers per resident ranks first; of equal
+    ones, the more populous.
+    """
+    counties = (latest_population.where(F.col("population") > 0)
+                .groupBy(F.col("county_fips5").alias("county_fips"))
+                .agg(F.max("population").alias("population")))
+    groupings = taxonomy_labels(taxonomy).select(F.collect_set("taxonomy_grouping")).scalar()
+    counts = (clean.groupBy("county_fips", "taxonomy_grouping")
+              .agg(F.count(F.lit(1)).alias("_providers")))
+    density = (counties.select("*", F.explode(groupings).alias("taxonomy_grouping"))
+               .join(counts, ["county_fips", "taxonomy_grouping"], "left")
+               .withColumn("providers", F.coalesce("_providers", F.lit(0)))
+               .withColumn("per_100k", F.col("providers").cast("double") * 100000
+                           / F.col("population")))
+    scarcest = Window.partitionBy("taxonomy_grouping").orderBy("per_100k", F.desc("population"))
+    return density.select("county_fips", "taxonomy_grouping", "providers", "population", "per_100k",
+                          F.rank().over(scarcest).cast("bigint").alias("shortage_rank"))

@@ -65,3 +65,11 @@ def deactivated_by_county(flags: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("providers"),
                  F.count_if(F.col("is_active")).alias("active"),
                  F.count_if(~F.col("is_active")).alias("deactivated")))
+
+
+def reactivated_providers(status: DataFrame) -> DataFrame:
+    """Providers that their latest list reactivates, and the days they were deactivated."""
+    return (status.where(F.col("reactivated_on") >= F.col("deactivated_on"))
+            .select("npi", "latest_list", "deactivated_on", "reactivated_on",
+                    F.datediff("reactivated_on", "deactivated_on").alias("gap_days"),
+                    "in_registry"))

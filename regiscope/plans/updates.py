@@ -33,6 +33,11 @@ def valid_update_rows(updates: DataFrame) -> DataFrame:
             .where(row_rule_reason().isNull()))
 
 
+def invalid_update_rows(updates: DataFrame) -> DataFrame:
+    """Update rows that break a row-local table rule, with the first one broken as `reason`."""
+    return updates.withColumn("reason", row_rule_reason()).where(F.col("reason").isNotNull())
+
+
 def winner_order(include_week: bool = True) -> Column:
     """Order of update rows for one NPI: week, then valid last update date (invalid lowest),
     then arrival; a hash of the row breaks any remaining tie deterministically."""

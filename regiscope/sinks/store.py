@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,38 +29,39 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def current_path(self, name: str) -> str | None:
+    def current_paths(self, name: str) -> list[str]:
+        """Folders of the current version: the last full write and what was appended to it."""
         manifest = self._manifest()
         if manifest is None:
-            return None
-        row = (manifest.where(F.col("table") == name)
-               .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-               .select("path").limit(1).collect())
-        return row[0]["path"] if row else None
+            return []
+        paths: list[str] = []
+        for row in manifest.where(F.col("table") == name).orderBy("version").collect():
+            paths = [*paths, row["path"]] if row["appended"] else [row["path"]]
+        return paths
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        paths = self.current_paths(name)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def write(self, name: str, df: DataFrame, keep_when_empty: bool = True,
-              analyze: bool = False) -> int:
+              analyze: bool = False, append: bool = False) -> int:
         """Write `df` as a new version of table `name` and make it current.
 
-        Returns the rows written.  With `keep_when_empty`, an empty input is not committed,
-        so the stored table stays as it was.  With `analyze`, the version is registered in
-        the catalog and its statistics are computed for the optimizer.
+        Returns the rows written.  With `append`, the stored rows stay and `df` is added to them
+        in one commit.  With `keep_when_empty`, an empty input is not committed, so the stored
+        table stays as it was.  With `analyze`, the version is registered in the catalog and its
+        statistics are computed for the optimizer.
         """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
-        obs = Observation(f"{name}_rows")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
         if rows == 0 and keep_when_empty:
             return 0
         entry = self.spark.createDataFrame(
-            [(name, version, path, rows)], "table string, version string, path string, rows bigint"
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+            [(name, version, path, rows, append)],
+            "table string, version string, path string, rows bigint, appended boolean")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         if analyze:
             self.analyze(name, path)
         return rows

@@ -56,6 +56,11 @@ def payload_status(fields: list[str] = LOAD_FIELDS) -> Column:
             .otherwise("loaded"))
 
 
+def good_payloads(payloads: DataFrame) -> DataFrame:
+    """Parsed replies whose county population rows can be loaded."""
+    return parse_payloads(payloads).where(payload_status() == "loaded")
+
+
 def explode_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
     """Data rows of parsed replies with the named fields picked by their header position.
 
@@ -79,8 +84,7 @@ def census_population_rows(payloads: DataFrame) -> DataFrame:
     surrounding Unicode white space and rows still holding a tab or line break inside
     a field are dropped.  A repeated reply contributes its rows again.
     """
-    parsed = parse_payloads(payloads).where(payload_status() == "loaded")
-    rows = explode_fields(parsed, LOAD_FIELDS)
+    rows = explode_fields(good_payloads(payloads), LOAD_FIELDS)
     rows = rows.select(
         "payload_id",
         F.col(CENSUS_NAME).alias("name"),

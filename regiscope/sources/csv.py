@@ -8,6 +8,9 @@ reads as NULL and a quoted empty field as '', so the two stay distinct.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,27 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or a folder of files whose headers name the same columns in any order.
+
+    Spark takes the header of a folder from one of its files, so files are read by header.
+    """
+    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    files = [unquote(f) for f in raw.inputFiles()]
+    if len(files) < 2:
+        return raw
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = tuple(spark.read.options(**_READ_OPTIONS).csv(file).columns)
+        if header:
+            by_header.setdefault(header, []).append(file)
+    parts = [spark.read.options(**_READ_OPTIONS).csv(same) for same in by_header.values()]
+    return reduce(DataFrame.unionByName, parts) if parts else raw
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every header column as text, unrenamed."""
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = _read_raw(spark, path)
     return raw.withColumns({c: F.when(_column(c) != _NEVER, _column(c)) for c in raw.columns})
 
 
@@ -56,6 +77,19 @@ def read_csv_mapped(spark: SparkSession, path: str, relevant_columns: list[str],
     return df
 
 
+def bind_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """Text columns named by the keys of `headers`, taken from the columns that its values name.
+
+    Other columns are ignored, and so is the case of headers; a missing one is an error.
+    """
+    present = {c.lower(): c for c in df.columns}
+    missing = [h for h in headers.values() if h.lower() not in present]
+    if missing:
+        raise ValueError(f"columns not in the header: {missing}")
+    return df.select(*[_column(present[h.lower()]).cast("string").alias(c)
+                       for c, h in headers.items()])
+
+
 def read_published_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry's published CSV (long headers) as the 45 staging columns, all text."""
     mapping = {PUBLISHED_HEADERS[c]: c for c in REGISTRY_COLS}
