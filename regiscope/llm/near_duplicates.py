@@ -7,6 +7,10 @@ similarity s stay together at depth d with probability s^d, so repeated trees ra
 recall.  Members that look alike are confirmed on their full shingle sets, and confirmed
 links are joined into components.
 
+Many different edits of one text may be linked to that text only.  So the members nearest to the
+commonest signature of a node, where such a text lies, go into all nodes below it, and every
+edit meets them however large the group is.
+
 Equal sets are one member of the trees, however many documents share them, and each small
 group returns a spanning star of its confirmed links, so no group of copies is expanded
 into pairs.
@@ -32,8 +36,10 @@ TREES = 10
 LEAF = 1024  # members of a node that are compared with each other
 # Members of a node that one task branches on; larger nodes branch across the cluster first.
 TASK_NODE = 200_000
+SAMPLE = 20_000  # members that the commonest signature of such a larger node is taken from
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * MULTIPLIER)
 _SETS = "doc_id long, n_shingles long, high long, low long, signature binary"
+_MEMBERS = "node long, level int, doc_id long, signature binary"
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
@@ -88,6 +94,74 @@ def _branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(node=below.astype(np.int64), level=batch["level"] + 1)
 
 
+def _commonest(signatures: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(column, minlength=256).argmax() for column in signatures.T], np.uint8)
+
+
+def _centre(signatures: np.ndarray, least: int) -> tuple[np.ndarray, int]:
+    """The commonest signature of a large group of look-alikes, and the size of that group.
+
+    The commonest values of all members can mix several groups, so the member nearest to
+    them picks one.
+    """
+    typical = signatures[(signatures == _commonest(signatures)).sum(axis=1).argmax()]
+    group = signatures[(signatures == typical).sum(axis=1) >= least]
+    return _commonest(group), len(group)
+
+
+def _nearest(node: int, docs: np.ndarray, signatures: np.ndarray, centre: np.ndarray,
+             count: int) -> np.ndarray:
+    """Places of the members nearest to a signature; equally near ones in an order of the node's own."""
+    chance = mix(docs.astype(np.uint64) * MULTIPLIER ^ np.uint64(node))
+    return np.lexsort((chance, -(signatures == centre).sum(axis=1)))[:count]
+
+
+def _pooled(parts: list[np.ndarray], size: int) -> list[np.ndarray]:
+    """Small parts put together up to `size` members, so that few leaves get the central members."""
+    pools: list[list[np.ndarray]] = []
+    room = 0
+    for part in sorted(parts, key=len):
+        if len(part) > room:
+            pools.append([])
+            room = size
+        pools[-1].append(part)
+        room -= len(part)
+    return [np.concatenate(pool) for pool in pools]
+
+
+def _bytes(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, SIGNATURE)
+
+
+def _central_members(crowded: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """The `count` members of each node that are nearest to its centre."""
+    def best(frame: pd.DataFrame) -> pd.DataFrame:
+        node, centre = int(frame["node"].iloc[0]) % 2**64, np.frombuffer(frame["centre"].iloc[0], np.uint8)
+        return frame.iloc[_nearest(node, frame["doc_id"].to_numpy(), _bytes(frame["signature"]),
+                                   centre, count)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, pd.DataFrame] = {}
+        for batch in batches:
+            for node, part in batch.groupby("node"):
+                held[node] = best(pd.concat([held[node], part]) if node in held else part)
+        yield from held.values()
+
+    schema = f"{_MEMBERS}, centre binary"
+    return (crowded.join(F.broadcast(centres), "node").select(*crowded.columns, "centre")
+            .mapInPandas(run, schema).groupBy("node").applyInPandas(best, schema).drop("centre"))
+
+
+def _branch_everywhere(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Copies of members for all nodes below theirs but the one that they branch to."""
+    for batch in batches:
+        own = next(_branch(iter([batch])), batch)["node"].to_numpy()
+        nodes = batch["node"].to_numpy().astype(np.uint64)
+        for step in range(256):
+            below = mix(nodes * MULTIPLIER + np.uint64(step + 1)).astype(np.int64)
+            yield batch.assign(node=below, level=batch["level"] + 1)[below != own]
+
+
 def components_of(alike: np.ndarray) -> np.ndarray:
     """For each row of a symmetric boolean matrix, the least row that it is connected to."""
     label = np.arange(len(alike))
@@ -122,8 +196,17 @@ def _compare(node: int, docs: np.ndarray, signatures: np.ndarray, least: int, le
             step = (mix(docs.astype(np.uint64) ^ at) % np.uint64(2 + len(docs) // leaf))
         order = np.argsort(step, kind="stable")
         cuts = np.flatnonzero(np.diff(step[order])) + 1
-        for part in np.split(order, cuts):
+        centre, alike = _centre(signatures, least)
+        # Smaller groups come into a leaf as a whole when the other members branch off.
+        parts, central = np.split(order, cuts), order[:0]
+        # Smaller groups come into a leaf as a whole when the other members branch off.
+        if 2 * alike > leaf:
+            count = max(1, min(leaf // 8, 8 + len(docs) // 128))
+            central = _nearest(node, docs, signatures, centre, count)
+            parts = _pooled(parts, leaf - count)
+        for part in parts:
             below = int(mix(at * MULTIPLIER + np.uint64(step[part[0]]) + np.uint64(1))[0])
+            part = np.union1d(part, central)
             yield from _compare(below, docs[part], signatures[part], least, leaf, depth + 1)
         return
     label = components_of(_alike(signatures, least))
@@ -229,23 +312,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = stored(same_set.select("high", "low", "first.doc_id", "first.signature"), "members")
 
     planted = members.select("doc_id", "signature").mapInPandas(
-        _plant(trees), "node long, level int, doc_id long, signature binary")
+        _plant(trees), _MEMBERS)
+    # Signature bytes of linked documents agree with probability percent / 100 at least; a pair
+    # is looked at unless it agrees on 4.5 standard deviations fewer.
+    share = percent / 100
+    least = int(SIGNATURE * share - 4.5 * (SIGNATURE * share * (1 - share)) ** 0.5)
+
+    def centre_of(sample: pd.DataFrame) -> pd.DataFrame:
+        return sample[["node"]][:1].assign(centre=_centre(_bytes(sample["signature"]), least)[0].tobytes())
+
     finished, level = [], 0
     while True:
-        large = stored(planted.groupBy("node").count().where(F.col("count") > task_node)
-                       .select("node"), f"large-{level}")
+        large = stored(planted.groupBy("node").count().where(F.col("count") > task_node),
+                       f"large-{level}")
         if large.isEmpty():
             break
         finished.append(planted.join(large, "node", "left_anti"))
-        planted = planted.join(large, "node", "left_semi").mapInPandas(_branch, planted.schema)
+        crowded = planted.join(large, "node", "left_semi")
+        drawn = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / SAMPLE)) == 0
+        centres = stored(planted.join(large, "node").where(drawn).groupBy("node")
+                         .applyInPandas(centre_of, "node long, centre binary"), f"centres-{level}")
+        central = stored(_central_members(crowded, centres, max(1, leaf // 8)), f"central-{level}")
+        planted = (crowded.mapInPandas(_branch, _MEMBERS)
+                   .union(central.mapInPandas(_branch_everywhere, _MEMBERS)))
         level += 1
     for part in finished:
         planted = planted.union(part)
 
-    # Signature bytes of linked documents agree with probability percent / 100 at least; a pair
-    # is looked at unless it agrees on 4.5 standard deviations fewer.
-    share = percent / 100
-    least = int(SIGNATURE * share - 4.5 * (SIGNATURE * share * (1 - share)) ** 0.5)
     clusters = (planted.select("node", "doc_id", "signature").repartition("node")
                 .sortWithinPartitions("node")
                 .mapInPandas(_candidates(least, leaf), "cluster long, members array<long>")

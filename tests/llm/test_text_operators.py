@@ -64,6 +64,21 @@ def test_near_duplicates_match_comparison_of_all_pairs(spark, limits):
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("task_node", [200_000, 1000])
+def test_all_edits_of_one_text_are_its_near_duplicates(spark, task_node):
+    # Each edit is linked to the original and to few of the other edits.
+    words, rng = _words(5, 100), random.Random(5)
+    texts = []
+    for i in range(1500):
+        changed = list(words)
+        for at in (rng.randrange(3, 48), rng.randrange(52, 97)):
+            changed[at] = f"edit{i}"
+        texts.append(" ".join(changed))
+    texts.insert(700, " ".join(words))
+    found = near_duplicates(_docs(spark, texts), 3, 85, leaf=64, task_node=task_node)
+    assert found.where("component_id <> 0").count() == 0
+
+
 def test_contamination_matches_search_at_every_place(spark):
     item = _words(1, 30)
     short = ["only", "four", "words", "here"]
