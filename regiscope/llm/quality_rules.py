@@ -23,7 +23,9 @@ CORE_SHARE = 0.75  # documents that an estimate is fitted on
 STEPS = 3
 # Covariance of the nearest three quarters of normal data in four dimensions is this much too small.
 CORE_FACTOR = 1.49
-LIMIT = 60.0  # squared distance beyond which a document is an outlier
+# Squared distance beyond which a document is an outlier: one in 10,000 ordinary ones lies there when
+# four values are normal (chi-square).
+LIMIT = 23.51
 # Variances that the estimate of a small or uniform group is drawn to, and how many documents they
 # count as.
 FLOOR = {"length": 0.5, "word_length": 0.5, "symbols": 0.02, "duplicates": 0.02}

@@ -147,6 +147,15 @@ def test_quality_rules_keep_ordinary_texts(spark):
     assert (found[61]["n_words"], found[61]["n_repeat_words"], found[61]["base_failed"]) == (200, 200, True)
 
 
+def test_quality_rules_reject_table_remains(spark):
+    texts = [" ".join(_words(s, 200 + s)) for s in range(60)]
+    # Made-up remains of a table: every third word is a bar.
+    texts.append(" ".join("|" if i % 3 == 0 else w for i, w in enumerate(_words(98, 230))))
+    found = {r["doc_id"]: r for r in quality_outliers(_docs(spark, texts)).collect()}
+    assert [i for i in range(61) if not found[i]["kept"]] == [60]
+    assert not found[60]["base_failed"]
+
+
 def test_cotraining_on_held_out_documents(spark):
     rows = [(i, " ".join(_words(i, 40) + (["scoundrel", "villain"] if i % 3 == 0 else [])), f"s{i % 5}")
             for i in range(300)]
