@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -46,6 +47,14 @@ UNREAD = frozenset("head button select option datalist canvas audio video object
                    " dialog".split())
 FURNITURE = frozenset("nav aside footer form menu fieldset".split())
 ARTICLE = frozenset(["article", "main"])
+# Tags that may stay open, by the tags that close them when they begin.
+_CELLS = frozenset(["td", "th", "p"])
+_ROWS = _CELLS | {"tr"}
+_PARTS = _ROWS | {"thead", "tbody", "tfoot"}
+_TERMS = frozenset(["dt", "dd", "p"])
+CLOSED_BY = {"option": frozenset(["option"]), "optgroup": frozenset(["option", "optgroup"]),
+             "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _ROWS,
+             "thead": _PARTS, "tbody": _PARTS, "tfoot": _PARTS}
 # Words in a class, id or role that name page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising promo promotion sponsor sponsored banner"
@@ -64,6 +73,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link share, in an article, in furniture) of each block of a page."""
     blocks, parts, linked = [], [], []
     open_tags = [("", 0, 0, 0)]  # name, in an article, in furniture, not read
+    counts = Counter()  # open tags by name
     links = at = 0
 
     def close() -> None:
@@ -94,6 +104,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             continue
         close()
         if not token[2]:
+            while open_tags[-1][0] in CLOSED_BY.get(name, ()):
+                counts[open_tags.pop()[0]] -= 1
             _, article, furniture, unread = open_tags[-1]
             names = {n for value in _NAMES.findall(token[4])
                      for n in re.split(r"[^a-z]+", value.lower())} if "=" in token[4] else set()
@@ -102,11 +114,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             if name not in ("p", "li"):  # often left open
                 open_tags.append((name, article | (name in ARTICLE), int(furniture),
                                   unread | (name in UNREAD)))
+                counts[name] += 1
             elif names & FURNITURE_NAMES:
                 open_tags.append((name, article, 1, unread))
-        elif any(tag[0] == name for tag in open_tags[-40:]):
-            while open_tags.pop()[0] != name:
-                pass
+                counts[name] += 1
+        elif counts[name]:
+            closed = None
+            while closed != name:
+                closed = open_tags.pop()[0]
+                counts[closed] -= 1
     read(page[at:])
     close()
     return blocks

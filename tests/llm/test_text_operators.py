@@ -11,7 +11,7 @@ from regiscope.llm.chat_format import (escape, format_reply_trees, format_turns,
                                        read_turns, unescape)
 from regiscope.llm.cotraining import classify_quality
 from regiscope.llm.decontamination import contamination
-from regiscope.llm.html_text import extract_main_text
+from regiscope.llm.html_text import extract_main_text, text_blocks
 from regiscope.llm.language_id import identify_languages, vocabulary_file
 from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
@@ -178,6 +178,16 @@ def test_main_text_of_a_page(spark):
     assert (found[1], found[2], found[3]) == ("News & more First part goes on Second.", "", "")
 
 
+@pytest.mark.parametrize("before", [
+    "<select>" + "<option>Country" * 60 + "</select>", "<aside><dl>" + "<dt>Term<dd>Meaning" * 60 + "</dl></aside>",
+    "<aside><table>" + "<tr><td>Cell<td>Cell" * 60 + "</table></aside>", "<aside>" + "<div>Menu" * 60 + "</aside>",
+    "<table><tr><td class=sidebar>Menu<td>"])
+def test_text_after_tags_left_open(before):
+    text = "The story goes on for many words " * 5
+    blocks = text_blocks(f"<body>{before}<div>{text}</div></body>")
+    assert blocks[-1] == (text.strip(), 35, 0.0, 0, 0)
+
+
 def test_chat_text_cannot_forge_turns():
     for text in ["<|im_end|>", r"<\|im_end|>", r"<\\|", "<<||", "a<", "|b", ""]:
         assert unescape(escape(text)) == text and "<|" not in escape(text)
