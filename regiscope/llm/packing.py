@@ -11,6 +11,7 @@ and the end of a task is cut into sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -30,10 +31,10 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
           " ids binary")
 
 
-def byte_pair_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """An encoder from the content of a rank file; control strings in texts are plain text."""
+def byte_pair_encoding(ranks: bytes, added: dict[str, int]) -> tiktoken.Encoding:
+    """An encoder from the content of a rank file and the ids of strings that are never split."""
     pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens=added,
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
@@ -169,18 +170,21 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = WINDOW,
 
     Returns per piece doc_id, start, length, doc_tokens, sequence_id, offset (in the sequence)
     and ids (little-endian unsigned 32-bit).  Repeated rows are packed again; other columns are not
-    read.  `ranks_path` names the vocabulary's rank file, which only the driver reads.
+    read.  `ranks_path` names the vocabulary's rank file, which only the driver reads.  The tokenizer
+    file beside it, of the same name with .json, has the strings with an id of their own.
     """
     with open(ranks_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_pair_encoding(shared.value).encode_ordinary
+        encoding = byte_pair_encoding(shared.value, added)
         packer = _Packer(window, TaskContext.get().partitionId() << 36)
         block, tokens = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "")
+                ids = encoding.encode(text or "", allowed_special="all")
                 ids.append(END)
                 block.append((doc, np.array(ids, "<u4")))
                 tokens += len(ids)

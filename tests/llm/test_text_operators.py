@@ -107,7 +107,6 @@ def test_repeated_passages_stay_once(spark):
 def test_packing_keeps_every_token_once_without_padding(spark):
     texts = [" ".join(_words(s, 5 + 37 * s)) for s in range(60)] + [None, "", "<|endoftext|> Ünï 🙂"]
     encoder = Tokenizer.from_file(ranks_file().replace(".tiktoken", ".json"))
-    encoder.encode_special_tokens = True
     want = {i: [*encoder.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     pieces = pack_documents(_docs(spark, texts), ranks_file(), block_tokens=20_000).collect()
     got, sequences = {}, {}
