@@ -49,7 +49,7 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PieceTable:
-    """Vocabulary pieces, and every single character as a piece of its own."""
+    """Vocabulary pieces; characters that are none share one number."""
 
     def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
@@ -57,8 +57,8 @@ class PieceTable:
                   for i in range(model.get_piece_size())
                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         letters = {chr(c) for c in range(32, 0x250) if chr(c) == chr(c).lower()}
-        pieces = sorted(letters | {p for p in pieces if 1 < len(p) <= MAX_PIECE})
-        self.size = len(pieces) + 1  # the last number is any other single character
+        pieces = sorted(letters | {p for p in pieces if 1 <= len(p) <= MAX_PIECE})
+        self.size = len(pieces) + 1  # the last number is any character that is no piece
         ends = sorted({p[i:] for p in pieces for i in range(len(p))})
         number = dict(zip(pieces, range(len(pieces))))
         keys = self._keys(ends)
@@ -85,7 +85,8 @@ class PieceTable:
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 known = self.keys[at] == key
                 if length == 1:
-                    yield end, 1, rows, np.where(known, self.number[at], self.size - 1)
+                    single = np.where(known, self.number[at], -1)
+                    yield end, 1, rows, np.where(single >= 0, single, self.size - 1)
                 rows, key, number = rows[known], key[known], self.number[at[known]]
                 whole = number >= 0
                 if length > 1 and whole.any():

@@ -136,6 +136,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in untaught} == {"und"}
 
 
+def test_languages_that_differ_in_single_characters(spark):
+    # Two made-up languages of frequent Chinese characters, none of which both have.
+    letters = {"xa": "的一是不了在人有", "yb": "我他中大来上国个"}
+    rows = [(i, " ".join(_words(i, 30, letters[lang])), lang) for i in range(80) for lang in [["xa", "yb"][i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, docs.where("doc_id < 60"), vocabulary_file()).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_quality_rules_keep_ordinary_texts(spark):
     texts = [" ".join(_words(s, 200 + s)) for s in range(60)]
     texts += [" ".join(w + "$$$***" for w in _words(99, 200)), " ".join(_words(7, 10) * 20), "few words", None, ""]
