@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from regiscope.llm.cotraining import classify_quality
 from regiscope.llm.decontamination import contamination
+from regiscope.llm.exact_duplicates import exact_duplicates
 from regiscope.llm.html_text import extract_main_text
 from regiscope.llm.language_id import identify_languages, vocabulary_file
 from regiscope.llm.line_dedup import remove_repeated_passages
 from regiscope.llm.near_duplicates import near_duplicates
 from regiscope.llm.packing import pack_documents, ranks_file
 from regiscope.llm.quality_rules import quality_outliers
+from regiscope.llm.source_audit import source_divergence
 from regiscope.llm.url_templates import judge_urls, url_path
+from regiscope.llm.whitening import whiten
 from regiscope.sources.tables import read_table
 
 
@@ -90,3 +93,18 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     return classify_quality(read_table(spark, folder, "documents"), labels,
                             ["lang", "source", "n_chars"])
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with the same text, whatever the case of A-Z."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set them apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(read_table(spark, folder, "embeddings"))
