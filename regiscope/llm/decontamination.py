@@ -70,10 +70,13 @@ def _mark(columns: list[str], short: list[int], bitmap: bytes | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if bitmap is None else np.frombuffer(bitmap, np.uint64)
         for batch in batches:
-            words = [letter_digit_words(text) for text in batch["text"]]
-            found = [[dict(zip(("size", "hash", "start", "before", "words", "after"), m))
-                      for m in marks(w, short, bits, bitmap is None)] for w in words]
-            yield batch[columns].assign(n_words=[len(w) for w in words], marks=found)
+            counts, found = [], []
+            for text in batch["text"]:  # one list of words at a time; they take several times the text
+                words = letter_digit_words(text)
+                counts.append(len(words))
+                found.append([dict(zip(("size", "hash", "start", "before", "words", "after"), m))
+                              for m in marks(words, short, bits, bitmap is None)])
+            yield batch[columns].assign(n_words=counts, marks=found)
     return run
 
 
