@@ -21,6 +21,7 @@ from regiscope.plans import (census_reports, county_moves, county_repairs, deact
 from regiscope.plans.clean import DEFAULT_RUN_TS, Lookups, clean_registry as build_clean
 from regiscope.schemas import EXPORT_COLS
 from regiscope.sinks import csv as csv_sink
+from regiscope.sinks.parts import PartedTable
 from regiscope.sinks.store import TableStore
 from regiscope.sources import census
 from regiscope.sources.crosswalk import county_names, load_zip_county as parse_crosswalk
@@ -414,24 +415,23 @@ def _file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def weekly_update_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the weekly update rows as a stream; the clean table after every row."""
+    """Apply the weekly update rows as a stream; the stored clean table after every row."""
     run = new_run_dir(spark, "weekly-update-stream")
-    baseline = _stored_clean(spark, folder, run)
-    query = update_stream.start_update_stream(_file_stream(spark, folder, WEEKLY_UPDATES),
-                                              f"{run}/state", f"{run}/checkpoint")
-    query.awaitTermination()
-    return update_stream.current_clean_table(spark, baseline, f"{run}/state",
-                                             lookups(spark, folder))
+    table = PartedTable(spark, f"{run}/clean")
+    update_stream.create_clean_table(table, clean_registry(spark, folder))
+    update_stream.start_update_stream(_file_stream(spark, folder, WEEKLY_UPDATES), table,
+                                      lookups(spark, folder), f"{run}/checkpoint").awaitTermination()
+    return update_stream.current_clean_table(table)
 
 
 def deactivation_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag deactivations as list rows stream in; the flagged clean table after every row."""
+    """Flag deactivations as list rows stream in; the stored flagged table after every row."""
     run = new_run_dir(spark, "deactivation-stream")
-    baseline = _stored_clean(spark, folder, run)
-    query = deactivation_stream_mod.start_deactivation_stream(
-        _file_stream(spark, folder, DEACTIVATIONS), f"{run}/state", f"{run}/checkpoint")
-    query.awaitTermination()
-    return deactivation_stream_mod.current_flags(spark, baseline, f"{run}/state")
+    table = PartedTable(spark, f"{run}/flagged")
+    deactivation_stream_mod.create_flagged_table(table, clean_registry(spark, folder))
+    deactivation_stream_mod.start_deactivation_stream(
+        _file_stream(spark, folder, DEACTIVATIONS), table, f"{run}/checkpoint").awaitTermination()
+    return deactivation_stream_mod.current_flags(table)
 
 
 def update_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Structured Streaming jobs over arriving update files and deactivation lists.
 
-Each micro-batch is merged with `foreachBatch` into a state snapshot written to a folder
-named by its batch id.  A replayed batch rewrites the same snapshot from the same
-previous one, and the checkpoint records committed batches, so a stopped query resumes
-from the last committed batch and applies every row exactly once.  The state is merged
-with associative aggregates (latest by a total order), so the final result does not
-depend on how rows are split into batches or in which order they arrive.
+Each micro-batch is merged with `foreachBatch` into the stored table, which is divided by a hash of the NPI, so a
+batch rewrites only the parts it touches.  The checkpoint and the table both record the batches that were
+committed, so a stopped query resumes from the last one and applies every row exactly once.  Stored rows
+carry what is needed to tell whether an arriving row is newer, so the result does not depend on how
+rows are split into batches or in which order they arrive.
 """

@@ -1,62 +1,62 @@
-"""Flag deactivated providers continuously as deactivation list rows arrive.
+"""Flag deactivated providers continuously in the stored table as deactivation list rows arrive.
 
-The state is one status row per NPI: its latest list and, within that list, the greatest
-deactivation and reactivation dates, kept as (list, date) pairs whose maximum is the
-same whatever the batch split.  The flagged table is the clean table joined with the
-current state; no provider is ever removed.
+Every stored provider carries its latest list with the greatest deactivation date of that list, and the same
+for reactivation.  The greater of two such (list, date) pairs is the same whatever the batch split, and a
+later list replaces the dates of an earlier one.  No provider is ever removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regiscope.plans.deactivations import deactivation_flags, deactivation_rows
-from regiscope.streaming.state import latest_snapshot, write_snapshot
+from regiscope.operators.joins import broadcast_if_small
+from regiscope.plans.deactivations import deactivation_rows, is_active
+from regiscope.sinks.parts import PartedTable
+from regiscope.streaming.updates import stream_name
 
+STATUS = {"_deactivated": "deactivated_on", "_reactivated": "reactivated_on"}
+_STATUS_TYPE = "struct<list_published: timestamp, day: date>"
 
-def _fold(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("npi")
-            .agg(F.max("latest_list").alias("latest_list"), F.max("_d").alias("_d"),
-                 F.max("_r").alias("_r")))
 
+def _flagged(rows: DataFrame) -> DataFrame:
+    dates = {day: F.col(f"{status}.day") for status, day in STATUS.items()}
+    return rows.withColumns(dates).withColumn("is_active", is_active())
 
-def _batch_status(batch: DataFrame) -> DataFrame:
-    rows = deactivation_rows(batch)
-    return _fold(rows.select("npi", F.col("list_published").alias("latest_list"),
-                             F.struct("list_published", "deactivated_on").alias("_d"),
-                             F.struct("list_published", "reactivated_on").alias("_r")))
 
+def create_flagged_table(table: PartedTable, clean: DataFrame) -> None:
+    """Store the clean table with no provider deactivated."""
+    table.commit(_flagged(clean.withColumns({s: F.lit(None).cast(_STATUS_TYPE) for s in STATUS})))
 
-def deactivation_batch_merger(state_root: str):
-    """A `foreachBatch` function folding each batch of list rows into the status state."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        status = _batch_status(batch)
-        previous = latest_snapshot(spark, state_root, before=batch_id)
-        if previous is not None:
-            status = _fold(previous.unionByName(status))
-        write_snapshot(status, state_root, batch_id)
-    return merge
+
+def batch_status(batch: DataFrame) -> DataFrame:
+    """(npi, and the greatest list and date of each kind) for a batch of list rows."""
+    def latest(day: str) -> Column:
+        return F.max(F.struct("list_published", day).cast(_STATUS_TYPE))
+
+    return deactivation_rows(batch).where("npi is not null").groupBy("npi").agg(
+        *(latest(day).alias(status) for status, day in STATUS.items()))
+
+
+def merge_status(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows with later lists applied; unknown NPIs add nothing."""
+    new = changes.select(F.col("npi").alias("_npi"), *(F.col(s).alias(f"{s}_new") for s in STATUS))
+    met = stored.join(broadcast_if_small(new), F.col("npi") == F.col("_npi"), "left")
+    return _flagged(met.withColumns({s: F.greatest(s, f"{s}_new") for s in STATUS})).select(*stored.columns)
 
 
-def start_deactivation_stream(rows: DataFrame, state_root: str, checkpoint: str,
+def start_deactivation_stream(rows: DataFrame, table: PartedTable, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    writer = (rows.writeStream.foreachBatch(deactivation_batch_merger(state_root))
-              .option("checkpointLocation", checkpoint))
+    """Start flagging a table made by `create_flagged_table`; each batch is one commit, applied once."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.apply_batch(batch_status(batch), merge_status, stream_name(checkpoint), batch_id)
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_status(spark: SparkSession, state_root: str) -> DataFrame:
-    state = latest_snapshot(spark, state_root)
-    if state is None:
-        return spark.createDataFrame([], "npi string, deactivated_on date, reactivated_on date")
-    return state.select("npi", F.col("_d.deactivated_on").alias("deactivated_on"),
-                        F.col("_r.reactivated_on").alias("reactivated_on"))
-
-
-def current_flags(spark: SparkSession, clean: DataFrame, state_root: str) -> DataFrame:
-    """The clean table flagged with the current deactivation state."""
-    return deactivation_flags(clean, current_status(spark, state_root))
+def current_flags(table: PartedTable) -> DataFrame:
+    """Every provider with its deactivation dates and whether it is active."""
+    return table.read().drop(*STATUS)

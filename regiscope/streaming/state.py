@@ -1,9 +1,8 @@
-"""Batch-keyed state snapshots for `foreachBatch` merges."""
+"""Outputs of `foreachBatch` functions, kept by batch id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
@@ -16,20 +15,6 @@ def _all_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The snapshot of the highest batch id (below `before` when given), without its id column."""
-    if before is not None and before <= 0:
-        return None
-    snaps = _all_snapshots(spark, root)
-    if snaps is None:
-        return None
-    ids = snaps if before is None else snaps.where(F.col(BATCH_COL) < before)
-    latest = ids.agg(F.max(BATCH_COL)).first()[0]
-    if latest is None:
-        return None
-    return snaps.where(F.col(BATCH_COL) == latest).drop(BATCH_COL)
-
-
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     """Write (or rewrite, on replay) the snapshot of one batch."""
     df.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")

@@ -1,63 +1,81 @@
-"""Apply weekly update rows continuously, keeping the clean table current.
+"""Apply weekly update rows continuously to the stored clean table.
 
-The stored state is each NPI's best update row so far, by the merge order (week, then
-last update date, then arrival).  A row arriving late from an older week therefore never
-replaces a newer week's row.  The current clean table is the baseline table with the
-cleaned state rows merged in; each provider's audit time is the arrival time of its
-winning row (UTC wall-clock).
+Every stored provider carries the order (week, last update date, arrival) of the update row that it was
+last taken from.  A row arriving late from an older week therefore never replaces a newer
+week's row, and the table is the same whatever the arrival order or the split into batches.  A provider's
+audit time is the arrival time of its winning row (UTC wall-clock).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regiscope.functions.dates import utc_wall_clock
-from regiscope.operators.merge import upsert_by_key
-from regiscope.operators.quarantine import KEY
+from regiscope.operators.joins import broadcast_if_small
 from regiscope.plans.clean import Lookups, clean_valid_rows
-from regiscope.plans.updates import valid_update_rows, winner_order
-from regiscope.streaming.state import latest_snapshot, write_snapshot
+from regiscope.plans.updates import invalid_update_rows, pick_winners, valid_update_rows, winner_order
+from regiscope.schemas import CLEAN_COLS
+from regiscope.sinks.parts import PartedTable
 
+ORDER = "_order"  # of the update row that a provider was last taken from
+FIRST_LOAD = "_first_load"  # whether the provider was in the table before any update
+_ORDER_TYPE = "struct<week: timestamp, updated: date, arrived: timestamp, tie: bigint>"
 
-def merge_winners(rows: DataFrame) -> DataFrame:
-    """Best row per NPI by the merge order; associative, so batches merge in any split."""
-    cols = [c for c in rows.columns if c != "_order"]
-    with_order = rows if "_order" in rows.columns else rows.withColumn("_order", winner_order())
-    row = F.struct(*[F.col(c) for c in cols if c != KEY])
-    return (with_order.groupBy(KEY)
-            .agg(F.max_by(row, F.col("_order")).alias("_w"), F.max("_order").alias("_order"))
-            .select(KEY, "_w.*", "_order"))
 
+def stream_name(checkpoint: str) -> str:
+    """A name for the stream that keeps its progress in `checkpoint`."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-def update_batch_merger(state_root: str):
-    """A `foreachBatch` function folding each batch's valid rows into the state."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        winners = merge_winners(valid_update_rows(batch))
-        previous = latest_snapshot(spark, state_root, before=batch_id)
-        if previous is not None:
-            winners = merge_winners(previous.unionByName(winners))
-        write_snapshot(winners, state_root, batch_id)
-    return merge
+
+def create_clean_table(table: PartedTable, clean: DataFrame) -> None:
+    """Store the clean table that a stream starts from."""
+    table.commit(clean.select(*CLEAN_COLS, F.lit(None).cast(_ORDER_TYPE).alias(ORDER),
+                              F.lit(True).alias(FIRST_LOAD)))
+
+
+def batch_changes(batch: DataFrame, lookups: Lookups) -> DataFrame:
+    """The cleaned winning row of each provider in a batch, as it would be inserted."""
+    rows = valid_update_rows(batch).withColumn(ORDER, winner_order().cast(_ORDER_TYPE))
+    cleaned = clean_valid_rows(pick_winners(rows), lookups, carry=("ingested_at", ORDER))
+    arrived = utc_wall_clock(F.col("ingested_at"))
+    return cleaned.withColumns({"created_at": arrived, "updated_at": arrived}).select(
+        *CLEAN_COLS, ORDER, F.lit(False).alias(FIRST_LOAD))
 
 
-def start_update_stream(updates: DataFrame, state_root: str, checkpoint: str,
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows after each change that is newer than the row it meets."""
+    columns = stored.columns
+    change = changes.select(F.col("npi").alias("_npi"), F.struct(*columns).alias("_change"))
+    met = stored.join(broadcast_if_small(change), F.col("npi") == F.col("_npi"), "left")
+    newer = F.col("_change").isNotNull() & (F.col(ORDER).isNull() | (F.col(f"_change.{ORDER}") > F.col(ORDER)))
+    kept = {FIRST_LOAD: F.col(FIRST_LOAD),
+            "created_at": F.when(F.col(FIRST_LOAD), F.col("created_at")).otherwise(F.col("_change.created_at"))}
+    updated = met.select(*(F.when(newer, kept.get(c, F.col(f"_change.{c}"))).otherwise(F.col(c)).alias(c)
+                           for c in columns))
+    known = broadcast_if_small(changes.select("npi")).join(stored.select("npi"), "npi", "left_semi")
+    return updated.unionByName(changes.join(broadcast_if_small(known), "npi", "left_anti").select(*columns))
+
+
+def start_update_stream(updates: DataFrame, table: PartedTable, lookups: Lookups, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the merge of a streaming DataFrame of update rows into the state."""
-    writer = (updates.writeStream.foreachBatch(update_batch_merger(state_root))
-              .option("checkpointLocation", checkpoint))
+    """Start merging a streaming DataFrame of update rows into a table made by `create_clean_table`.
+
+    Each batch is one commit, with its invalid rows and the rule each breaks beside it
+    (`table.rejected()`).  A stopped stream goes on from its checkpoint, and a batch that was committed
+    before the stop is not applied again.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.apply_batch(batch_changes(batch, lookups), merge_changes, stream_name(checkpoint), batch_id,
+                          invalid_update_rows(batch))
+
+    writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_clean_table(spark: SparkSession, baseline: DataFrame, state_root: str,
-                        lookups: Lookups) -> DataFrame:
-    """The baseline clean table with every NPI's winning update merged in."""
-    state = latest_snapshot(spark, state_root)
-    if state is None:
-        return baseline
-    changes = clean_valid_rows(state.drop("_order"), lookups, carry=("ingested_at",))
-    stamped = changes.withColumn("_arrived", utc_wall_clock(F.col("ingested_at")))
-    return upsert_by_key(baseline, stamped, stamp=F.col("_arrived"))
+def current_clean_table(table: PartedTable) -> DataFrame:
+    return table.read().select(*CLEAN_COLS)

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from regiscope import jobs
 from regiscope.operators.merge import upsert_by_key
 from regiscope.plans import deactivations, updates
 from regiscope.plans.clean import DEFAULT_RUN_TS
+from regiscope.sinks.parts import PartedTable
 from regiscope.sources.tables import read_table
 from regiscope.streaming import deactivations as deact_stream
 from regiscope.streaming import monitor
@@ -74,35 +76,82 @@ def _split_into_files(spark, df, path, column):
     return values
 
 
-def test_update_stream_equals_batch_merge(spark, folder, scratch_dir):
+def _stream(spark, rows, src, column, files):
+    _split_into_files(spark, rows, src, column)
+    return (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
+            .option("recursiveFileLookup", "true").parquet(src))
+
+
+class _Stopped(PartedTable):
+    """A table whose process stops right after the second batch was committed."""
+
+    def commit(self, rows, stream=None, batch=None, rejected=None):
+        super().commit(rows, stream, batch, rejected)
+        if batch == 1:
+            raise InterruptedError
+
+
+def test_update_stream_equals_batch_merge_after_a_stop(spark, folder, scratch_dir):
     upd = read_table(spark, folder, "npi_weekly_updates")
-    src = os.path.join(scratch_dir, "arrivals")
     # Arrival batches split by day of arrival, so late rows from old weeks come last.
-    _split_into_files(spark, upd.withColumn("_day", F.to_date("ingested_at")), src, "_day")
-    stream = (spark.readStream.schema(upd.schema).option("maxFilesPerTrigger", 3)
-              .option("recursiveFileLookup", "true").parquet(src))
-    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
-    upd_stream.start_update_stream(stream, state, ckpt).awaitTermination()
-    baseline = jobs.clean_registry(spark, folder)
-    streamed = upd_stream.current_clean_table(spark, baseline, state, jobs.lookups(spark, folder))
-    batch = jobs.weekly_update_merge(spark, folder)
+    stream = _stream(spark, upd.withColumn("_day", F.to_date("ingested_at")), f"{scratch_dir}/arrivals", "_day", 3)
+    root, ckpt, lookups = f"{scratch_dir}/clean", f"{scratch_dir}/ckpt", jobs.lookups(spark, folder)
+    stopped = _Stopped(spark, root, parts=8)
+    upd_stream.create_clean_table(stopped, jobs.clean_registry(spark, folder))
+    with pytest.raises(StreamingQueryException):
+        upd_stream.start_update_stream(stream, stopped, lookups, ckpt).awaitTermination()
+    table = PartedTable(spark, root)
+    upd_stream.start_update_stream(stream, table, lookups, ckpt).awaitTermination()
+    streamed, batch = upd_stream.current_clean_table(table), jobs.weekly_update_merge(spark, folder)
     assert _rows(streamed, ("created_at", "updated_at")) == _rows(batch, ("created_at", "updated_at"))
+    # Audit times: the arrival of the winning row; new providers have it twice, others keep their first time.
+    winners = {r["npi"]: r["ingested_at"] for r in updates.cleaned_winners(upd, lookups, DEFAULT_RUN_TS).collect()}
+    before = {r["npi"]: r["created_at"] for r in jobs.clean_registry(spark, folder).collect()}
+    for row in streamed.collect():
+        arrived = winners.get(row["npi"], before.get(row["npi"]))
+        assert row["updated_at"] == arrived and row["created_at"] == before.get(row["npi"], arrived)
+    rejected = updates.invalid_update_rows(upd)
+    assert rejected.count() > 0
+    assert _rows(table.rejected().select("npi", "ingested_at", "reason")) == _rows(
+        rejected.select("npi", "ingested_at", "reason"))
+    commits = spark.read.parquet(f"{root}/manifest").select("commit", "batch").distinct()
+    assert commits.count() == commits.select("batch").distinct().count()
     # A restart with nothing new changes nothing.
-    upd_stream.start_update_stream(stream, state, ckpt).awaitTermination()
-    again = upd_stream.current_clean_table(spark, baseline, state, jobs.lookups(spark, folder))
-    assert _rows(again) == _rows(streamed)
+    upd_stream.start_update_stream(stream, table, lookups, ckpt).awaitTermination()
+    assert _rows(upd_stream.current_clean_table(PartedTable(spark, root))) == _rows(streamed)
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    table = PartedTable(spark, f"{scratch_dir}/t", parts=16)
+    table.commit(spark.range(500).selectExpr("cast(id as string) npi", "0 v"))
+    paths = [table.paths()]
+
+    def replace(stored, changes):
+        return stored.join(changes.select("npi"), "npi", "left_anti").unionByName(changes)
+
+    for batch in range(4):
+        change = spark.createDataFrame([("7", batch + 1)], "npi string, v int")
+        table.apply_batch(change, replace, "s", batch)
+        table.apply_batch(change.withColumn("v", F.lit(-1)), replace, "s", batch)  # delivered again
+        paths.append(table.paths())
+        assert len(set(paths[-1].items()) - set(paths[-2].items())) == 1
+    assert {r["npi"]: r["v"] for r in table.read().collect()} == {str(i): 4 * (i == 7) for i in range(500)}
+    touched = next(part for part in paths[0] if paths[0][part] != paths[-1][part])
+    assert [os.path.exists(p[touched]) for p in paths] == [False, False, False, True, True]
+    table.apply_batch(change.where("false"), replace, "s", 9)
+    assert table.paths() == paths[-1] and table.has_batch("s", 9)
 
 
 def test_deactivation_stream_equals_batch_flags(spark, folder, scratch_dir):
     rows = read_table(spark, folder, "npi_deactivations")
-    src = os.path.join(scratch_dir, "lists")
-    _split_into_files(spark, rows, src, "list_published")
-    stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(src))
-    state = os.path.join(scratch_dir, "dstate")
-    deact_stream.start_deactivation_stream(stream, state, os.path.join(scratch_dir, "dckpt")).awaitTermination()
-    clean = jobs.clean_registry(spark, folder)
-    assert _rows(deact_stream.current_flags(spark, clean, state)) == _rows(jobs.deactivation_flags(spark, folder))
+    stream = _stream(spark, rows, f"{scratch_dir}/lists", "list_published", 1)
+    table = _Stopped(spark, f"{scratch_dir}/flagged", parts=8)
+    deact_stream.create_flagged_table(table, jobs.clean_registry(spark, folder))
+    with pytest.raises(StreamingQueryException):
+        deact_stream.start_deactivation_stream(stream, table, f"{scratch_dir}/dckpt").awaitTermination()
+    table = PartedTable(spark, f"{scratch_dir}/flagged")
+    deact_stream.start_deactivation_stream(stream, table, f"{scratch_dir}/dckpt").awaitTermination()
+    assert _rows(deact_stream.current_flags(table)) == _rows(jobs.deactivation_flags(spark, folder))
 
 
 def test_arrival_monitor_matches_brute_force(spark, folder, scratch_dir):
