@@ -1,8 +1,7 @@
 """CSV exports of the export view and reading them back.
 
-Executors format and write the rows; the sorted order of the view is kept.  A one-file
-export funnels the sorted partitions through one writer task in order, which is what a
-single deliverable file costs; `single_file=False` writes ordered part files in parallel.
+Executors sort, format and write the rows as part files, in parallel.  For a one-file export these finished
+files are then joined in the order of their partitions; `single_file=False` leaves them as they are.
 """
 
 from __future__ import annotations
@@ -10,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope.sinks.files import join_parts
+from regiscope.sources.csv import has_quoted_line_breaks
+from regiscope.workspace import new_run_dir
+
 # Stands for NULL when reading back, so that only an unquoted empty field reads as NULL
 # and a quoted empty field reads as ''.  It never occurs in the data.
 _READ_NULL = "\u0000"
@@ -20,10 +23,14 @@ _COMMON = {"header": True, "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace
 
 def _write(df: DataFrame, target: str, single_file: bool, options: dict) -> int:
     obs = Observation("exported")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**options)
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**options).csv(target)
+        parts = new_run_dir(df.sparkSession, "export-parts")
+        writer.options(header=False).csv(parts)
+        header = ",".join(f'"{c}"' if options.get("quoteAll") else c for c in df.columns)
+        join_parts(df.sparkSession, parts, target, f"{header}\n")
+    else:
+        writer.mode("overwrite").csv(target)
     return int(obs.get["rows"])
 
 
@@ -62,7 +69,7 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     """Read an export back as text columns in header order, keeping NULL and '' apart."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema)
-            .options(header=True, multiLine=True, escape='"', quote='"', nullValue=_READ_NULL,
+            .options(header=True, multiLine=has_quoted_line_breaks(spark, path), escape='"', quote='"', nullValue=_READ_NULL,
                      emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                      enforceSchema=False, mode="FAILFAST")
             .csv(path))

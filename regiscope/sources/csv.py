@@ -2,8 +2,8 @@
 
 Every column is read as text and bound by its header name, never by position: types are
 applied afterwards, so codes keep their leading zeros.  Fields may hold quoted commas,
-quotes and line breaks, so records are parsed with `multiLine`.  An empty unquoted field
-reads as NULL and a quoted empty field as '', so the two stay distinct.
+quotes and line breaks.  Only files that have such line breaks are read by one task each; all others are
+split.  An empty unquoted field reads as NULL and a quoted empty field as '', so the two stay distinct.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from regiscope.schemas import PUBLISHED_HEADERS, REGISTRY_COLS
 # Stands for NULL while parsing so that only an unquoted empty field becomes NULL.
 _NEVER = "\u0000"
 
-_READ_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"',
+_READ_OPTIONS = {"header": True, "quote": '"', "escape": '"',
                  "nullValue": _NEVER, "emptyValue": "", "ignoreLeadingWhiteSpace": False,
                  "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST", "inferSchema": False}
 
@@ -29,21 +29,28 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any field of the files has a line break: a line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     """One file, or a folder of files whose headers name the same columns in any order.
 
     Spark takes the header of a folder from one of its files, so files are read by header.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    options = {**_READ_OPTIONS, "multiLine": has_quoted_line_breaks(spark, path)}
+    raw = spark.read.options(**options).csv(path)
     files = [unquote(f) for f in raw.inputFiles()]
     if len(files) < 2:
         return raw
     by_header: dict[tuple[str, ...], list[str]] = {}
     for file in files:
-        header = tuple(spark.read.options(**_READ_OPTIONS).csv(file).columns)
+        header = tuple(spark.read.options(**options).csv(file).columns)
         if header:
             by_header.setdefault(header, []).append(file)
-    parts = [spark.read.options(**_READ_OPTIONS).csv(same) for same in by_header.values()]
+    parts = [spark.read.options(**options).csv(same) for same in by_header.values()]
     return reduce(DataFrame.unionByName, parts) if parts else raw
 
 

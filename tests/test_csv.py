@@ -1,13 +1,12 @@
 """CSV exports and readers: exact round trips on small made-up rows, overwrite, quoting."""
 
-import glob
 import os
 
 import pytest
 
 from regiscope.schemas import REGISTRY_COLS
 from regiscope.sinks.csv import export_csv_plain, export_csv_quoted, read_export
-from regiscope.sources.csv import read_csv_mapped, read_published_registry
+from regiscope.sources.csv import has_quoted_line_breaks, read_csv_mapped, read_published_registry
 from tests.builders import registry_rows, slots
 
 COLS = ["npi", "name", "provider_postal_code_clean", "data_quality_score"]
@@ -22,17 +21,41 @@ def _view(spark):
     ).orderBy("npi")
 
 
-def _single_part(path):
-    parts = glob.glob(os.path.join(path, "part-*"))
-    assert len(parts) == 1
-    with open(parts[0], encoding="utf-8") as f:
+def _text(path):
+    with open(path, encoding="utf-8", newline="") as f:
         return f.read()
 
 
+@pytest.mark.parametrize("export", [export_csv_quoted, export_csv_plain])
+def test_one_file_holds_all_partitions_in_order(spark, scratch_dir, export):
+    rows = spark.range(5000, numPartitions=7).selectExpr(
+        "format_string('%010d', (id * 7919) % 5000) npi", "if(id = 5, 'a\\nb', 'x') name")
+    target = os.path.join(scratch_dir, "all.csv")
+    view = rows.repartitionByRange(6, "npi").sortWithinPartitions("npi")
+    assert view.rdd.getNumPartitions() == 6
+    assert export(view, target) == 5000
+    lines = _text(target).replace('"', "").replace("a\nb", "x").split("\n")
+    assert lines == ["npi,name", *(f"{i:010d},x" for i in range(5000)), ""]
+    assert [f for f in os.listdir(scratch_dir) if not f.startswith(".")] == ["all.csv"]
+    assert export(view.where("name <> 'x'"), target) == 1
+    assert read_export(spark, target, ["npi", "name"]).first()["name"] == "a\nb"
+    assert export(view.where("npi = ''"), target) == 0
+    assert _text(target).replace('"', "") == "npi,name\n"
+
+
+def test_files_without_line_breaks_in_fields_are_split(spark, scratch_dir):
+    for name, field, broken in [("plain", 'x, ""y""', False), ("broken", "x\ny", True), ("return", "x\ry", True)]:
+        path = os.path.join(scratch_dir, name)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write('id,text\n' + "".join(f'{i},"{field}"\n' for i in range(1000)))
+        assert has_quoted_line_breaks(spark, path) == broken
+        assert {r["text"] for r in read_csv_mapped(spark, path, [], {}).collect()} == {field.replace('""', '"')}
+
+
 def test_quoted_export(spark, scratch_dir):
     target = os.path.join(scratch_dir, "out.csv")
     assert export_csv_quoted(_view(spark), target) == 5
-    text = _single_part(target)
+    text = _text(target)
     lines = text.split("\n")
     assert lines[0] == '"npi","name","provider_postal_code_clean","data_quality_score"'
     assert lines[1] == '"1000000001","","37001","100"'
@@ -49,7 +72,7 @@ def test_quoted_export(spark, scratch_dir):
 def test_plain_export_keeps_null_and_empty_apart(spark, scratch_dir):
     target = os.path.join(scratch_dir, "plain.csv")
     export_csv_plain(_view(spark), target)
-    text = _single_part(target)
+    text = _text(target)
     assert "1000000001,,37001,100" in text
     assert '1000000003,"",,0' in text
     back = {r[0]: tuple(r) for r in read_export(spark, target, COLS).collect()}
