@@ -16,6 +16,7 @@ from regiscope.sources.tables import read_table
 from regiscope.streaming import deactivations as deact_stream
 from regiscope.streaming import monitor
 from regiscope.streaming import updates as upd_stream
+from tests.builders import as_table
 from tests.conftest import data_root
 
 FOLDER_NAME = "sf0.001"
@@ -93,6 +94,9 @@ class _Stopped(PartedTable):
 
 def test_update_stream_equals_batch_merge_after_a_stop(spark, folder, scratch_dir):
     upd = read_table(spark, folder, "npi_weekly_updates")
+    # One more row, made invalid for the test.
+    broken = upd.orderBy("ingested_at", "npi").limit(1).withColumn("entity_type_code", F.lit("A"))
+    upd = as_table(upd.unionByName(broken))
     # Arrival batches split by day of arrival, so late rows from old weeks come last.
     stream = _stream(spark, upd.withColumn("_day", F.to_date("ingested_at")), f"{scratch_dir}/arrivals", "_day", 3)
     root, ckpt, lookups = f"{scratch_dir}/clean", f"{scratch_dir}/ckpt", jobs.lookups(spark, folder)
@@ -111,7 +115,7 @@ def test_update_stream_equals_batch_merge_after_a_stop(spark, folder, scratch_di
         arrived = winners.get(row["npi"], before.get(row["npi"]))
         assert row["updated_at"] == arrived and row["created_at"] == before.get(row["npi"], arrived)
     rejected = updates.invalid_update_rows(upd)
-    assert rejected.count() > 0
+    assert rejected.count() == 1
     assert _rows(table.rejected().select("npi", "ingested_at", "reason")) == _rows(
         rejected.select("npi", "ingested_at", "reason"))
     commits = spark.read.parquet(f"{root}/manifest").select("commit", "batch").distinct()
