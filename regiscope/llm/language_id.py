@@ -34,6 +34,8 @@ _POWERS = np.cumprod(np.full(MAX_WORD + 2, _BASE, np.uint64)) * np.uint64(0xCBF2
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters; very long runs come in parts."""
     found = _WORD.findall((text or "").lower())
+    if found and not "".join(found).isalpha():  # fractions and the like count as word characters
+        found = ["".join(filter(str.isalpha, w)) for w in found if any(map(str.isalpha, w))]
     if found and len(max(found, key=len)) > MAX_WORD:
         found = [w[i:i + MAX_WORD] for w in found for i in range(0, len(w), MAX_WORD)]
     return found
@@ -132,8 +134,8 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             counts = Counter(word for text in texts for word in words_of(text))
-            yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())},
-                               columns=["lang", "word", "n"])
+            if counts:
+                yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
 
 
 def train(labelled: DataFrame, table: PieceTable,
@@ -143,7 +145,8 @@ def train(labelled: DataFrame, table: PieceTable,
     About `per_language` texts of each language are used, chosen by a hash of their doc_id.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count()
+    # One row for each language learned, like the columns of the result.
+    sizes = F.broadcast(labelled.groupBy("lang").count())
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     sample = (labelled.join(sizes, "lang")
               .where(place * F.col("count") < F.lit(per_language << 30))

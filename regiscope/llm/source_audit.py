@@ -26,7 +26,7 @@ from regiscope.workspace import new_run_dir
 MIN_DOCUMENTS = 3
 RANGE_TERMS = 1 << 14
 TASK_BYTES = 1 << 25  # of counted terms for one transducer in one task
-HELD_TERMS = 1 << 19  # counted terms that a task holds before it passes them on
+HELD_TERMS = 1 << 18  # counted terms that a task holds before it passes them on
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 # Maps every ASCII character but letters to a space and A-Z to a-z.
@@ -103,8 +103,9 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def counted():
         for lang, found in counts.items():
-            yield pd.DataFrame({"lang": lang, "term": [t.decode("utf-8", "replace") for t in found],
-                                "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"lang": lang, "term": [t.decode("utf-8", "replace") for t in found],
+                                    "n": list(found.values())})
         counts.clear()
 
     for batch in batches:

@@ -104,6 +104,29 @@ def test_repeated_passages_stay_once(spark):
     assert found[0]["later"] == "y"
 
 
+@pytest.mark.parametrize("lines, words", [(6, 10), (3, 20), (12, 10), (1, 60), (14, 5)])
+def test_repeated_passages_of_lines_of_any_length(spark, lines, words):
+    passage = [" ".join(_words(500 + i, words)) for i in range(lines)]
+    texts = []
+    for i in range(60):
+        own = [" ".join(_words(1000 + 20 * i + j, 4 + j)) for j in range(12)]
+        texts.append("\n".join([*own[:i % 10], *passage, "Read more", *own[i % 10:], "Home", "Read more"]))
+    found = {r["doc_id"]: r for r in remove_repeated_passages(_docs(spark, texts)).collect()}
+    assert found[0]["text"] == texts[0]
+    left = sum(line in found[i]["text"].split("\n") for i in range(1, 60) for line in passage)
+    assert left <= 0.1 * 59 * lines if words > 5 else left <= 0.3 * 59 * lines
+    for i in range(1, 60):
+        kept = iter(found[i]["text"].split("\n"))
+        own = [line for line in texts[i].split("\n") if line not in passage and line != "Read more"]
+        assert all(line in kept for line in own)  # every line of its own, in order
+
+
+def test_repeated_passages_without_spaces(spark):
+    passage = "的一是不了在人有我他这中大来上国" * 20
+    found = remove_repeated_passages(_docs(spark, [f"甲\n{passage}", f"{passage}\n乙", None])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: f"甲\n{passage}", 1: "乙", 2: None}
+
+
 def test_packing_keeps_every_token_once_without_padding(spark):
     texts = [" ".join(_words(s, 5 + 37 * s)) for s in range(60)] + [None, "", "<|endoftext|> Ünï 🙂"]
     encoder = Tokenizer.from_file(ranks_file().replace(".tiktoken", ".json"))
@@ -126,7 +149,7 @@ def test_languages_of_held_out_texts(spark):
     # Two invented languages that share no letters with each other but a few.
     rows = [(i, " ".join(_words(i, 30, "abcdeo" if i % 2 else "rstuvo")), "xa" if i % 2 else "yb")
             for i in range(80)]
-    docs = spark.createDataFrame([*rows, (90, None, "xa"), (91, "12 ?!", None), (92, "abba" * 3000, None)],
+    docs = spark.createDataFrame([*rows, (90, None, "xa"), (91, "12 ?! ½ ² ①", None), (92, "½abba" * 3000, None)],
                                  "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in identify_languages(
         docs, docs.where("doc_id < 60 or doc_id >= 90"), vocabulary_file()).collect()}
