@@ -36,9 +36,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     """Documents without passages of earlier ones; those with nothing else are dropped."""
     cut = remove_repeated_passages(docs)
     left = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
-                           .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-                           ).select(docs.columns)
+    if "n_chars" in docs.columns:
+        counted = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
