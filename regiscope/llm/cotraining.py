@@ -4,12 +4,12 @@ Each view has a logistic model of its own.  In every round, each model labels th
 documents that it is surest about for the other one.  Held-out labels then calibrate both, and their
 calibrated log odds add up to the score of every document.
 
-The models are fitted on a sample of bounded size; every document is scored.
+Every round scores all unlabelled documents; only the number of documents that a model is fitted on is bounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiscope.llm.id_filter import without_ids
 from regiscope.llm.words import letter_digit_words
+from regiscope.workspace import new_run_dir
 
 FEATURES = 1 << 17
-SAMPLE = 4000  # labelled documents, and as many unlabelled ones, that the models are fitted on
+SAMPLE = 4000  # labelled documents that the models are fitted on
 ROUNDS = 3
-SURE_SHARE = 0.05  # of the unlabelled documents, at either end, that a round labels
+SUREST = 200  # documents of either kind that a model labels for the other one in a round
 _NO_LETTERS = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 
 
@@ -91,34 +93,30 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(at[0])), float(at[1])
 
 
-def cotrain(text: list[np.ndarray], metadata: list[np.ndarray], good: np.ndarray,
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def cotrain(taught: list[tuple[Views, bool]], held: list[tuple[Views, bool]],
+            surest: Callable[[list[LogisticModel]], list[list[tuple[int, Views, float]]]],
             rounds: int = ROUNDS) -> list[tuple[LogisticModel, float, float]]:
     """A model with its calibration for each view.
 
-    `good` is 1, 0 or -1 for documents without a label.  Every fifth labelled document is
-    held out for the calibration.
+    `taught` and `held` have the features of both views and the label of documents to fit and to calibrate
+    on.  `surest` gives, for each of two models, the unlabelled documents that it is surest about: an
+    id, the features and the margin.
     """
-    labelled, free = np.flatnonzero(good >= 0), np.flatnonzero(good < 0)
-    held, taught = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    views = [text, metadata]
-    learned = [dict(zip(taught.tolist(), (good[taught] == 1).tolist())) for _ in views]
-    models = [LogisticModel(), LogisticModel()]
+    learned: list[dict[int, tuple[Views, bool]]] = [{}, {}]
     for round_ in range(rounds + 1):
-        for view, model in enumerate(models):
-            rows = list(learned[view])
-            models[view] = LogisticModel().fit([views[view][i] for i in rows],
-                                               np.array(list(learned[view].values()), bool))
-        if round_ == rounds:
-            break
-        for view, model in enumerate(models):
-            margins = model.margins([views[view][i] for i in free])
-            sure = int(SURE_SHARE * len(free))
-            order = np.argsort(margins, kind="stable")
-            for at in [*order[:sure], *order[len(order) - sure:]]:
-                if abs(margins[at]) > 1:
-                    learned[1 - view].setdefault(int(free[at]), bool(margins[at] > 0))
-    return [(model, *calibrate(model.margins([rows[i] for i in held]), good[held] == 1))
-            for model, rows in zip(models, views)]
+        models = []
+        for view in range(2):
+            rows = [*taught, *learned[view].values()]
+            models.append(LogisticModel().fit([r[0][view] for r in rows], np.array([r[1] for r in rows], bool)))
+        if round_ < rounds:
+            for view, documents in enumerate(surest(models)):
+                for doc, views, margin in documents:
+                    learned[1 - view].setdefault(doc, (views, margin > 0))
+    good = np.array([label for _, label in held], bool)
+    return [(model, *calibrate(model.margins([r[0][view] for r in held]), good)) for view, model in enumerate(models)]
 
 
 def _sampled(docs: DataFrame, columns: list[str], size: int, total: int) -> DataFrame:
@@ -132,32 +130,64 @@ def classify_quality(docs: DataFrame, labels: DataFrame, metadata: list[str],
     """The probability of every document to be good, by its text and its metadata.
 
     `labels` has doc_id and good; `metadata` names the columns of `docs` in the metadata view.
-    About `sample` labelled and as many other documents are used for fitting.
+    About `sample` labelled documents are used for fitting, every fifth of them for calibration, and in each
+    round SUREST documents of either kind per model, found among all that have no label.
 
     Returns doc_id, text_score, metadata_score, score and kept (score of a half or more).
     Nulls are values like any other, and a null text has no words.  Without labels every score is a
     half.  Repeated rows are scored and returned again; other columns are not read.
     """
-    labels = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(
-        F.min("good").alias("good"))
-    taught = _sampled(docs, metadata, sample, labels.count()).join(labels, "doc_id")
-    others = _sampled(docs, metadata, sample, docs.count()).join(labels, "doc_id", "left_anti")
+    spark = docs.sparkSession
+    run_dir = new_run_dir(spark, "cotraining")
+    labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(
+        F.min("good").alias("good")).write.parquet(f"{run_dir}/labels")
+    labels = spark.read.parquet(f"{run_dir}/labels")
     columns = ["text", *metadata]
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def described(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({
+            "doc_id": batch["doc_id"], "text": [text_features(t) for t in batch["text"]],
+            "metadata": [metadata_features(*m) for m in batch[metadata].itertuples(False, None)]})
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "good": batch["good"],
-                "text": [text_features(t) for t in batch["text"]],
-                "metadata": [metadata_features(*m) for m in batch[metadata].itertuples(False, None)]})
-
-    found = (taught.select("doc_id", F.col("good").cast("int").alias("good"), *columns)
-             .union(others.select("doc_id", F.lit(-1), *columns))
-             .mapInPandas(describe, f"doc_id {kind}, good int, text array<long>, metadata array<long>")
+            yield described(batch).assign(good=batch["good"])
+
+    features = f"doc_id {kind}, text array<long>, metadata array<long>"
+    known = (_sampled(docs, metadata, sample, labels.count()).join(labels, "doc_id")
+             .select("doc_id", "good", *columns).mapInPandas(describe, f"{features}, good boolean")
              .toPandas().sort_values("doc_id"))
-    models = cotrain([np.asarray(r) for r in found["text"]], [np.asarray(r) for r in found["metadata"]],
-                     found["good"].to_numpy(int))
+    taught = [((np.asarray(t), np.asarray(m)), bool(g)) for t, m, g in zip(known["text"], known["metadata"], known["good"])]
+    unlabelled = without_ids(docs.where("doc_id is not null").select("doc_id", *columns), labels)
+    ends = [("by_text", True), ("by_text", False), ("by_metadata", True), ("by_metadata", False)]
+
+    def surest(models: list[LogisticModel]) -> list[list[tuple[int, Views, float]]]:
+        shared = spark.sparkContext.broadcast(models)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            by_text, by_metadata = shared.value
+            best = []
+            for batch in batches:
+                for at in range(0, len(batch), 500):  # features take more room than their text
+                    rows = described(batch.iloc[at:at + 500])
+                    rows["by_text"], rows["by_metadata"] = by_text.margins(rows["text"]), by_metadata.margins(rows["metadata"])
+                    rows = pd.concat([*best, rows], ignore_index=True)
+                    chosen = set().union(*(rows[c].sort_values(ascending=up, kind="stable").index[:SUREST] for c, up in ends))
+                    best = [rows.loc[sorted(chosen)]]
+            yield from best
+
+        path = new_run_dir(spark, "cotraining-round")
+        unlabelled.mapInPandas(run, f"{features}, by_text double, by_metadata double").write.parquet(path)
+        found: list[list[tuple[int, Views, float]]] = [[], []]
+        for at, (column, up) in enumerate(ends):
+            margin = F.col(column)
+            sure = spark.read.parquet(path).where(margin < -1 if up else margin > 1)
+            for row in sure.orderBy(margin if up else -margin, "doc_id").limit(SUREST).collect():
+                found[at // 2].append((row["doc_id"], (np.array(row["text"]), np.array(row["metadata"])), row[column]))
+        return found
+
+    models = cotrain([r for i, r in enumerate(taught) if i % 5], taught[::5], surest)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,8 +203,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, metadata: list[str],
                                 "metadata_score": chance["metadata"].to_numpy(),
                                 "score": both.to_numpy(), "kept": (both >= 0.5).to_numpy()})
 
-    known = found["good"][found["good"] >= 0]
     # Both views have the share of good documents in their log odds; it counts once.
-    prior = float(np.log((known.sum() + 1) / ((1 - known).sum() + 1)))
+    good = sum(label for _, label in taught)
+    prior = float(np.log((good + 1) / (len(taught) - good + 1)))
     return docs.select("doc_id", *columns).mapInPandas(
         score, f"doc_id {kind}, text_score double, metadata_score double, score double, kept boolean")

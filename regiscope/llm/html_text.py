@@ -28,7 +28,7 @@ LABELLED = [
     (4, 1.0, 70, 0.0, 55, 0.0, 1, 0, 1), (9, 0.0, 200, 0.0, 12, 0.0, 1, 0, 1),
     (45, 0.0, 2, 0.0, 0, 0.0, 1, 0, 1), (7, 0.5, 35, 0.1, 80, 0.0, 1, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 1, 0, 0), (3, 1.0, 1, 1.0, 4, 1.0, 1, 0, 0),
-    (1, 1.0, 3, 1.0, 1, 1.0, 1, 0, 0), (5, 1.0, 4, 1.0, 6, 1.0, 1, 0, 0),
+    (1, 1.0, 3, 1.0, 1, 1.0, 1, 0, 0), (4, 1.0, 4, 1.0, 3, 1.0, 1, 0, 0),
     (8, 0.0, 1, 1.0, 10, 0.0, 0, 1, 0), (14, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
     (90, 0.0, 70, 0.0, 12, 0.0, 0, 1, 0), (35, 0.0, 1, 1.0, 110, 0.0, 0, 1, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (25, 0.1, 120, 0.0, 30, 0.0, 1, 1, 0),
@@ -39,6 +39,20 @@ LABELLED = [
     (25, 0.0, 12, 0.0, 30, 0.0, 0, 0, 1), (15, 0.0, 50, 0.0, 0, 0.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0),
     (5, 1.0, 80, 0.0, 4, 1.0, 0, 0, 0), (8, 0.9, 6, 1.0, 7, 1.0, 0, 0, 0),
+    # Links in an article: sentences are text wherever they are, a word or two only between texts.
+    (8, 1.0, 3, 0.0, 60, 0.0, 1, 0, 1), (7, 1.0, 6, 1.0, 9, 1.0, 1, 0, 1), (12, 1.0, 2, 0.0, 8, 1.0, 1, 0, 1),
+    (6, 1.0, 70, 0.0, 7, 1.0, 1, 0, 1), (2, 1.0, 30, 0.0, 40, 0.0, 1, 0, 1), (3, 1.0, 4, 0.0, 25, 0.0, 1, 0, 1),
+    (1, 1.0, 2, 1.0, 60, 0.0, 1, 0, 0), (2, 1.0, 3, 1.0, 3, 0.0, 1, 0, 0), (3, 1.0, 2, 1.0, 0, 0.0, 1, 0, 0),
+    # Text without links stays text beside links and at the end of a page.
+    (40, 0.0, 6, 1.0, 0, 0.0, 1, 0, 1), (60, 0.0, 8, 1.0, 0, 0.0, 0, 0, 1), (5, 0.0, 9, 1.0, 12, 1.0, 1, 0, 1),
+    (15, 0.0, 2, 1.0, 2, 1.0, 1, 0, 1), (3, 0.0, 6, 1.0, 40, 0.0, 1, 0, 1), (2, 0.0, 0, 0.0, 7, 1.0, 1, 0, 1),
+    (30, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1), (4, 0.0, 5, 1.0, 6, 1.0, 1, 0, 1), (25, 0.2, 7, 1.0, 1, 0.0, 1, 0, 1),
+    (9, 1.0, 8, 1.0, 0, 0.0, 1, 0, 1), (6, 1.0, 9, 1.0, 8, 1.0, 1, 0, 1), (10, 1.0, 7, 1.0, 30, 0.0, 1, 0, 1),
+    (3, 1.0, 2, 1.0, 1, 1.0, 1, 0, 0), (1, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 1.0, 3, 1.0, 2, 1.0, 0, 0, 0),
+    (2, 1.0, 4, 0.0, 3, 0.0, 1, 0, 1), (3, 1.0, 5, 0.0, 4, 0.0, 1, 0, 1), (2, 1.0, 8, 1.0, 9, 1.0, 1, 0, 0),
+    (3, 1.0, 12, 1.0, 10, 1.0, 1, 0, 0), (1, 1.0, 7, 1.0, 6, 1.0, 1, 0, 0),
+    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (2, 1.0, 0, 0.0, 3, 1.0, 1, 0, 0), (1, 1.0, 40, 0.0, 1, 1.0, 1, 0, 0),
+    (2, 1.0, 30, 0.0, 2, 1.0, 1, 0, 0), (1, 1.0, 60, 0.0, 2, 1.0, 0, 0, 0), (3, 1.0, 9, 0.0, 2, 1.0, 1, 0, 0),
 ]
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q"
                    " s samp small span strike strong sub sup time tt u var wbr".split())
@@ -62,6 +76,11 @@ FURNITURE_NAMES = frozenset(
     " menu modal nav navbar navigation newsletter notice notification pagination popup related reply"
     " replies respond share sharing sidebar signup social subscribe toolbar widget alert"
     " contentinfo complementary search login".split())
+# Parts of the page that are no article even when built from articles, such as remarks of readers.
+LASTING_NAMES = frozenset("comment comments disqus related replies reply respond".split())
+# Beside a name of furniture, these say what a wrapper has or does, or that a header is the article's.
+STATES = frozenset("has with without no not is open closed enabled disabled hidden layout".split())
+HEADED = frozenset("entry post article story title".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'<>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
@@ -69,6 +88,17 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
+def furniture_names(attributes: str) -> set[str]:
+    """Words by which the class, id or role of an element names page furniture."""
+    found = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            words = set(re.split(r"[^a-z]+", name))
+            if not words & STATES:
+                found |= (words & FURNITURE_NAMES) - ({"header"} if words & HEADED else set())
+    return found
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link share, in an article, in furniture) of each block of a page."""
     blocks, parts, linked = [], [], []
@@ -80,7 +110,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words, inside = text.count(" ") + 1, len(html.unescape("".join(linked)).split())
-            blocks.append((text, words, min(1.0, inside / words), *open_tags[-1][1:3]))
+            blocks.append((text, words, min(1.0, inside / words), open_tags[-1][1], int(open_tags[-1][2] > 0)))
         parts.clear()
         linked.clear()
 
@@ -107,16 +137,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             while open_tags[-1][0] in CLOSED_BY.get(name, ()):
                 counts[open_tags.pop()[0]] -= 1
             _, article, furniture, unread = open_tags[-1]
-            names = {n for value in _NAMES.findall(token[4])
-                     for n in re.split(r"[^a-z]+", value.lower())} if "=" in token[4] else set()
-            furniture |= (name in FURNITURE or name == "header" and not article
-                          or name not in ARTICLE and name != "body" and bool(names & FURNITURE_NAMES))
-            if name not in ("p", "li"):  # often left open
-                open_tags.append((name, article | (name in ARTICLE), int(furniture),
-                                  unread | (name in UNREAD)))
-                counts[name] += 1
-            elif names & FURNITURE_NAMES:
-                open_tags.append((name, article, 1, unread))
+            names = furniture_names(token[4]) if "=" in token[4] and name not in ("html", "body") else set()
+            if name == "main" or name == "article" and furniture < 2:
+                furniture = 0  # whatever the elements around it are called
+            if name in FURNITURE or names & LASTING_NAMES:
+                furniture = 2
+            elif name == "header" and not article or name not in ARTICLE and names:
+                furniture = max(furniture, 1)
+            if name not in ("p", "li") or names:  # these are often left open
+                open_tags.append((name, article | (name in ARTICLE), furniture, unread | (name in UNREAD)))
                 counts[name] += 1
         elif counts[name]:
             closed = None

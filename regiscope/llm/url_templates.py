@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiscope.operators.joins import broadcast_if_small
 from regiscope.workspace import new_run_dir
 
-MAX_DEPTH = 8  # deeper segments belong to the last wildcard
 DIFFERENCE = 3.0  # standard errors between a branch and its siblings that keep them apart
 MIN_PAGES = 5  # labelled pages that a branch needs to be told apart
 PRIOR_BAD, PRIOR_PAGES = 0.1, 10  # smoothing: share of bad pages, and how many pages it counts as
@@ -38,7 +38,7 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
 
     A rule fits its host and all subdomains when the path starts with the rule's.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for of, start, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((host == of) | host.endswith("." + of)) & path.startswith(start)
         value = F.struct(F.lit(of + start).alias("rule"), F.lit(verdict).alias("verdict"))
@@ -55,27 +55,34 @@ def path_templates(pages: DataFrame) -> DataFrame:
     run_dir = new_run_dir(spark, "url-templates")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = pages.withColumns({"segments": segments, "template": F.lit("")})
-    depth = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(min(depth, MAX_DEPTH)):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        branch = (rows.where("segment is not null and bad is not null")
+    level = 0
+    while True:
+        segment = F.get("segments", F.lit(level))
+        branch = (rows.withColumn("segment", segment).where("segment is not null and bad is not null")
                   .groupBy("host", "template", "segment")
                   .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("b")))
-        node = branch.groupBy("host", "template").agg(F.sum("n").alias("all_n"),
-                                                      F.sum("b").alias("all_b"))
+        branch.write.parquet(f"{run_dir}/branches-{level}")
+        branch = spark.read.parquet(f"{run_dir}/branches-{level}")
+        # Nodes that could still be divided: enough labelled pages, some of them bad and some not.
+        node = (branch.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+                .where((F.col("all_n") > MIN_PAGES) & F.col("all_b").between(1, F.col("all_n") - 1)))
+        if node.isEmpty():  # the pages below a node are some of its own, so none can be divided there either
+            left = F.greatest(F.size("segments") - level, F.lit(0))
+            return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), left))).drop("segments")
         others, rate = F.col("all_n") - F.col("n"), F.col("all_b") / F.col("all_n")
         error = F.sqrt(rate * (1 - rate) * (1 / F.col("n") + 1 / others))
         apart = F.abs(F.col("b") / F.col("n") - (F.col("all_b") - F.col("b")) / others)
-        own = (branch.join(node, ["host", "template"]).where((F.col("n") >= MIN_PAGES) & (others > 0) & (rate > 0) & (rate < 1))
+        own = (branch.join(node, ["host", "template"]).where((F.col("n") >= MIN_PAGES) & (others > 0))
                .where(apart > DIFFERENCE * error)
                .select("host", "template", "segment", F.lit(True).alias("own")))
         own.write.parquet(f"{run_dir}/level-{level}")
-        own = spark.read.parquet(f"{run_dir}/level-{level}")
+        # Few branches are told apart, so the pages of a large host stay where they are.
+        own = broadcast_if_small(spark.read.parquet(f"{run_dir}/level-{level}"))
         step = (F.when(F.col("segment").isNull(), "")
                 .when(F.col("own"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*"))
-        rows = (rows.join(own, ["host", "template", "segment"], "left")
+        rows = (rows.withColumn("segment", segment).join(own, ["host", "template", "segment"], "left")
                 .withColumn("template", F.concat("template", step)).drop("own", "segment"))
-    return rows.drop("segments")
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -93,6 +100,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
                                                   F.sum(F.col("bad").cast("int")).alias("b"))
     share = ((F.coalesce("b", F.lit(0)) + PRIOR_BAD * PRIOR_PAGES) / (F.col("n") + PRIOR_PAGES))
     rejected = purity.where(share > REJECT).select("host", "template", F.lit("block").alias("learned"))
+    rejected.write.parquet(path := f"{new_run_dir(pages.sparkSession, 'url-templates')}/rejected")
+    rejected = broadcast_if_small(pages.sparkSession.read.parquet(path))
     judged = rows.join(rejected, ["host", "template"], "left").withColumn(
         "listed", listed_rule(F.col("host"), F.col("path"), rules))
     return judged.select("page_id", "host", "path", "template", "listed.rule",

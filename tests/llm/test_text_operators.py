@@ -209,6 +209,23 @@ def test_main_text_of_a_page(spark):
     assert (found[1], found[2], found[3]) == ("News & more First part goes on Second.", "", "")
 
 
+_STORY = "The story goes on for many words and tells of rain."
+
+
+@pytest.mark.parametrize("page, want", [
+    (f'<html class="no-js has-sidebar"><div class="layout-with-sidebar"><p>{_STORY}</div></html>', _STORY),
+    (f'<div id="page" class="menu-open"><main><p>{_STORY}</p></main></div>', _STORY),
+    (f'<div class="widget"><article><div class="entry-header"><h1>A title</h1></div>{_STORY}</article></div>', f"A title {_STORY}"),
+    (f'<article><p>{_STORY}</p><p><a href=x>Read the report of the committee</a></p>After</article>',
+     f"{_STORY} Read the report of the committee After"),
+    (f'<div class="site-sidebar"><p>{_STORY}</p></div><article>Short</article><nav><main>{_STORY}</nav>', f"Short {_STORY}"),
+    (f'<article>Short</article><div id="comments"><article class="x">{_STORY}</article></div>', "Short"),
+    ('<article><ul><li><a>Home</a></li><li><a>News</a></li><li><a>Sport</a></li></ul></article>', "")])
+def test_main_text_is_told_by_what_elements_are(spark, page, want):
+    found = extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string"))
+    assert found.first()["text"] == want
+
+
 @pytest.mark.parametrize("before", [
     "<select>" + "<option>Country" * 60 + "</select>", "<aside><dl>" + "<dt>Term<dd>Meaning" * 60 + "</dl></aside>",
     "<aside><table>" + "<tr><td>Cell<td>Cell" * 60 + "</table></aside>", "<aside>" + "<div>Menu" * 60 + "</aside>",
@@ -256,6 +273,17 @@ def test_urls_by_rules_and_learned_templates(spark):
     assert (found[91]["host"], found[91]["path"], found[91]["verdict"]) == ("", "", "allow")
 
 
+def test_url_templates_at_any_depth(spark):
+    rows = [(i, f"http://b.org{'/a' * depth}/{'win' if i % 2 else 'news'}/{i}", i % 2 == 1 if i % 4 < 2 else None)
+            for depth in (0, 8, 11) for i in range(1000 * depth, 1000 * depth + 80)]
+    rows += [(900_000, "http://b.org" + "/x" * 3000, True)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    found = {r["page_id"]: r for r in judge_urls(pages, []).collect()}
+    assert all(found[i]["verdict"] == ("block" if i % 2 else "allow") and found[i]["rule"] is None for i, *_ in rows[:-1])
+    assert found[11_001]["template"].endswith("/win/*")
+    assert judge_urls(pages.where("false"), []).collect() == []
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates, remove_repeated_passages, quality_outliers,
     lambda d: pack_documents(d, ranks_file()), lambda d: contamination(d, d.selectExpr("doc_id item_id", "text")),
