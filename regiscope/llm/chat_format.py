@@ -11,6 +11,7 @@ backslashes at that place are kept, so the change can be undone exactly.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -143,3 +144,27 @@ def linear_messages(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", turn.cast("long").alias("message"),
                                 F.nullif(turn - 1, F.lit(0)).cast("long").alias("parent"),
                                 "role", "text", F.lit(None).cast("double").alias("score"))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for conv, text, spans in zip(batch["conv_id"], batch["formatted"], batch["loss_spans"]):
+            turns = read_turns(text)
+            learned = "".join(unescape(text[s["start"]:s["stop"]]) for s in spans)
+            rows.append((conv, len(turns), _digest("".join(f"{r}\n{t}\n" for r, t in turns)),
+                         len(learned), _digest(learned), len(text)))
+        yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars",
+                                          "loss_sha256", "formatted_chars"])
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Counts and digests of the turns, and of the text under the loss mask, of every formatted conversation."""
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return formatted.select("conv_id", "formatted", "loss_spans").mapInPandas(
+        _read_back, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long,"
+                    " loss_sha256 string, formatted_chars long")
