@@ -197,7 +197,6 @@ def _compare(node: int, docs: np.ndarray, signatures: np.ndarray, least: int, le
         order = np.argsort(step, kind="stable")
         cuts = np.flatnonzero(np.diff(step[order])) + 1
         centre, alike = _centre(signatures, least)
-        # Smaller groups come into a leaf as a whole when the other members branch off.
         parts, central = np.split(order, cuts), order[:0]
         # Smaller groups come into a leaf as a whole when the other members branch off.
         if 2 * alike > leaf:
