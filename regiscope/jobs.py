@@ -17,8 +17,9 @@ from regiscope.operators.normalize import NORMALIZED_COLS, normalize_providers
 from regiscope.operators.scoring import add_entity_name_and_type, add_quality
 from regiscope.operators.specialty import attach_primary_specialty
 from regiscope.plans import (census_reports, county_moves, county_repairs, deactivations, inference,
-                             refresh, reports, stored, updates, views)
-from regiscope.plans.clean import DEFAULT_RUN_TS, Lookups, clean_registry as build_clean
+                             refresh, release, reports, stored, supply, updates, views)
+from regiscope.plans.clean import (DEFAULT_RUN_TS, Lookups, clean_registry as build_clean,
+                                   clean_valid_rows)
 from regiscope.schemas import EXPORT_COLS
 from regiscope.sinks import csv as csv_sink
 from regiscope.sinks.parts import PartedTable
@@ -323,6 +324,17 @@ def deactivated_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return deactivations.deactivated_by_county(deactivation_flags(spark, folder))
 
 
+def county_supply_by_year(spark: SparkSession, folder: str, first_year: int = 2005,
+                          last_year: int = 2025) -> DataFrame:
+    """Providers enumerated and active per year, county and taxonomy grouping."""
+    clean = clean_valid_rows(_valid_rows(spark, folder), lookups(spark, folder),
+                             carry=("provider_enumeration_date",))
+    status = deactivations.latest_status(
+        deactivations.deactivation_rows(_table(spark, folder, DEACTIVATIONS)))
+    return supply.county_supply_by_year(deactivations.deactivation_flags(clean, status),
+                                        first_year, last_year)
+
+
 # ---- weekly updates -----------------------------------------------------------------------
 
 def weekly_update_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +388,14 @@ def provider_version_history(spark: SparkSession, folder: str) -> DataFrame:
                                             lookups(spark, folder))
 
 
+def restore_quarantined_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers brought back into the stored clean table after validation had set them aside."""
+    store = _clean_store(spark, folder, "restore-quarantined")
+    release.restore_quarantined(store, _table(spark, folder, REGISTRY), lookups(spark, folder),
+                                DEFAULT_RUN_TS)
+    return store.read(release.RESTORED_TABLE)
+
+
 def entity_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted entity type of records set aside for an unreadable entity code."""
     screened = rules.screen_registry(_table(spark, folder, REGISTRY))
