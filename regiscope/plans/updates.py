@@ -93,23 +93,21 @@ def update_change_audit(before: DataFrame, changes: DataFrame) -> DataFrame:
     old = before.select(F.col("npi").alias("_old_npi"),
                         *[F.col(c).alias(f"_old_{c}") for c in compared])
     joined = changes.join(old, F.col("npi") == F.col("_old_npi"), "left")
-    added = (joined.where(F.col("_old_npi").isNull())
-             .select("npi", F.lit("added").alias("change"),
-                     F.lit(None).cast("string").alias("column_name"),
-                     F.lit(None).cast("string").alias("old_value"),
-                     F.lit(None).cast("string").alias("new_value")))
     diffs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
+        F.struct(F.lit("changed").alias("change"), F.lit(c).alias("column_name"),
                  _as_text(F.col(f"_old_{c}")).alias("old_value"),
                  _as_text(F.col(c)).alias("new_value"),
                  (~F.col(f"_old_{c}").eqNullSafe(F.col(c))).alias("differs"))
         for c in compared])
-    changed = (joined.where(F.col("_old_npi").isNotNull())
-               .select("npi", F.explode(diffs).alias("d"))
-               .where(F.col("d.differs"))
-               .select("npi", F.lit("changed").alias("change"), "d.column_name",
-                       "d.old_value", "d.new_value"))
-    return added.unionByName(changed)
+    nothing = F.lit(None).cast("string")
+    added = F.array(F.struct(F.lit("added").alias("change"), nothing.alias("column_name"),
+                             nothing.alias("old_value"), nothing.alias("new_value"),
+                             F.lit(True).alias("differs")))
+    # One list for both kinds of row, so that the updates are cleaned and joined once.
+    return (joined.select("npi", F.explode(F.when(F.col("_old_npi").isNull(), added).otherwise(diffs))
+                          .alias("d"))
+            .where("d.differs")
+            .select("npi", "d.change", "d.column_name", "d.old_value", "d.new_value"))
 
 
 def out_of_order_updates(updates: DataFrame) -> DataFrame:
