@@ -16,8 +16,8 @@ from regiscope.operators import quarantine as rules
 from regiscope.operators.normalize import NORMALIZED_COLS, normalize_providers
 from regiscope.operators.scoring import add_entity_name_and_type, add_quality
 from regiscope.operators.specialty import attach_primary_specialty
-from regiscope.plans import (census_reports, county_moves, county_repairs, deactivations, inference,
-                             refresh, release, reports, stored, supply, updates, views)
+from regiscope.plans import (census_reports, county_moves, county_repairs, deactivations, drift,
+                             inference, refresh, release, reports, stored, supply, updates, views)
 from regiscope.plans.clean import (DEFAULT_RUN_TS, Lookups, clean_registry as build_clean,
                                    clean_valid_rows)
 from regiscope.schemas import EXPORT_COLS
@@ -376,6 +376,11 @@ def update_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return updates.update_change_audit(clean_registry(spark, folder), changes)
 
 
+def update_format_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each weekly file's values depart in form from the registry, per column."""
+    return drift.update_format_drift(_table(spark, folder, REGISTRY), _table(spark, folder, WEEKLY_UPDATES))
+
+
 def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Update rows older than the same provider's row in an earlier week."""
     return updates.out_of_order_updates(_table(spark, folder, WEEKLY_UPDATES))
