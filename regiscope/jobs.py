@@ -433,10 +433,11 @@ def registry_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams ----------------------------------------------------------------------------
 
 def _file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the table's files.  A batch takes every file that has arrived, since each one rewrites
+    the stored rows that share a part with its changes, however few these are."""
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(exact_path_glob(path)))
+    return spark.readStream.schema(schema).parquet(exact_path_glob(path))
 
 
 def weekly_update_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,29 @@ def test_update_stream_equals_batch_merge_after_a_stop(spark, folder, scratch_di
     assert _rows(upd_stream.current_clean_table(PartedTable(spark, root))) == _rows(streamed)
 
 
+def test_a_merge_broadcasts_keys_and_no_whole_rows(spark):
+    types = {"npi": "string", "created_at": "int", upd_stream.FIRST_LOAD: "boolean", upd_stream.ORDER: "int", "v": "string"}
+    schema = ", ".join(f"{c} {t}" for c, t in types.items())
+    stored = as_table(spark.createDataFrame([("a", 1, True, None, "old"), ("b", 1, True, 9, "old"),
+                                             ("c", 1, False, 2, "old"), ("d", 1, True, None, "old")], schema))
+    changes = as_table(spark.createDataFrame([(npi, 5, False, 5, "new") for npi in "abce"], schema))
+    merged = upd_stream.merge_changes(stored, changes)
+    assert _rows(merged) == [("a", 1, True, 5, "new"), ("b", 1, True, 9, "old"), ("c", 5, False, 5, "new"),
+                             ("d", 1, True, None, "old"), ("e", 5, False, 5, "new")]
+    plan = merged._jdf.queryExecution().analyzed().toString().splitlines()
+    sent = [plan[i + 1] for i, line in enumerate(plan) if "strategy=broadcast" in line]
+    assert sent and not any("struct(" in line for line in sent)
+
+
+def test_a_batch_takes_every_file_that_has_arrived(spark, folder, scratch_dir):
+    read_table(spark, folder, "npi_deactivations").repartition(5).write.parquet(f"{scratch_dir}/npi_deactivations.parquet")
+    batches = []
+    (jobs._file_stream(spark, scratch_dir, "npi_deactivations").writeStream
+     .foreachBatch(lambda rows, batch: batches.append(batch)).option("checkpointLocation", f"{scratch_dir}/ckpt")
+     .trigger(availableNow=True).start().awaitTermination())
+    assert batches == [0]
+
+
 def test_a_batch_rewrites_only_the_parts_it_touches(spark, scratch_dir):
     table = PartedTable(spark, f"{scratch_dir}/t", parts=16)
     table.commit(spark.range(500).selectExpr("cast(id as string) npi", "0 v"))
