@@ -47,17 +47,21 @@ def batch_changes(batch: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after each change that is newer than the row it meets."""
+    """The stored rows after each change that is newer than the row it meets.
+
+    Only the keys of the changes are broadcast, so whole rows are shuffled for changed providers alone.
+    """
     columns = stored.columns
-    change = changes.select(F.col("npi").alias("_npi"), F.struct(*columns).alias("_change"))
-    met = stored.join(broadcast_if_small(change), F.col("npi") == F.col("_npi"), "left")
-    newer = F.col("_change").isNotNull() & (F.col(ORDER).isNull() | (F.col(f"_change.{ORDER}") > F.col(ORDER)))
-    kept = {FIRST_LOAD: F.col(FIRST_LOAD),
-            "created_at": F.when(F.col(FIRST_LOAD), F.col("created_at")).otherwise(F.col("_change.created_at"))}
-    updated = met.select(*(F.when(newer, kept.get(c, F.col(f"_change.{c}"))).otherwise(F.col(c)).alias(c)
-                           for c in columns))
-    known = broadcast_if_small(changes.select("npi")).join(stored.select("npi"), "npi", "left_semi")
-    return updated.unionByName(changes.join(broadcast_if_small(known), "npi", "left_anti").select(*columns))
+    keys = broadcast_if_small(changes.select(F.col("npi").alias("_npi")))
+    same = F.col("npi") == F.col("_npi")
+    old = stored.join(keys, same, "left_semi").select(F.col("npi").alias("_npi"), F.struct(*columns).alias("_old"))
+    met = changes.join(old, same, "left")
+    newer = F.col(f"_old.{ORDER}").isNull() | (F.col(ORDER) > F.col(f"_old.{ORDER}"))
+    taken = {FIRST_LOAD: F.coalesce(f"_old.{FIRST_LOAD}", FIRST_LOAD),
+             "created_at": F.when(F.col(f"_old.{FIRST_LOAD}"), F.col("_old.created_at")).otherwise(F.col("created_at"))}
+    merged = met.select(*(F.when(newer, taken.get(c, F.col(c))).otherwise(F.col(f"_old.{c}")).alias(c)
+                          for c in columns))
+    return stored.join(keys, same, "left_anti").unionByName(merged)
 
 
 def start_update_stream(updates: DataFrame, table: PartedTable, lookups: Lookups, checkpoint: str,
