@@ -12,6 +12,9 @@ the list.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,6 +34,9 @@ ROSTER_COLS = [
 MAX_HOLDERS = 64  # providers that may share a key
 MIN_SCORE = 0.8
 ITERATIONS = 60
+# The values that an entry and a provider may share, besides type and first name.
+KEYS = [("name",), ("name", "middle"), ("name", "specialty"), ("name", "state"), ("name", "zip"), ("line", "zip"),
+        ("line", "zip", "specialty"), ("middle", "city", "specialty")]
 COMPARED = ["name", "first", "middle", "place", "specialty", "credential", "prefix", "suffix"]
 
 
@@ -53,17 +59,34 @@ def _comparable(rows: DataFrame) -> DataFrame:
         value("provider_name_prefix").alias("prefix"), value("provider_name_suffix").alias("suffix")))
 
 
-def _keys() -> Column:
-    """Hashes of the value combinations by which an entry and a provider can meet."""
-    def key(number: int, *fields: str) -> Column:
-        values = [F.col(f"who.{f}") for f in fields]
-        complete = F.concat(*values).isNotNull()  # null as soon as one value is missing
-        return F.when(complete, F.xxhash64(F.lit(number), F.col("who.type"), F.col("who.first"), *values))
+def _keys(who: str, wanted: Column | None = None) -> Column:
+    """Hashes of the value combinations by which an entry and a provider can meet, at the places of KEYS.
+
+    A key is NULL when one of its values is missing, or its bit in `wanted` is not set.
+    """
+    def key(number: int, fields: tuple[str, ...]) -> Column:
+        values = [F.col(who)[f] for f in fields]
+        complete = reduce(and_, [value.isNotNull() for value in values])
+        if wanted is not None:
+            complete = complete & _has(wanted, number)
+        return F.when(complete, F.xxhash64(F.lit(number), F.col(who)["type"], F.col(who)["first"], *values))
+
+    return F.array(*[key(number, fields) for number, fields in enumerate(KEYS)])
+
+
+def _has(bits: Column, number: int) -> Column:
+    return bits.bitwiseAND(1 << number) != 0
+
 
-    keys = [key(0, "name"), key(1, "name", "middle"), key(2, "name", "specialty"), key(3, "name", "state"),
-            key(4, "name", "zip"), key(5, "line", "zip"), key(6, "line", "zip", "specialty"),
-            key(7, "middle", "city", "specialty")]
-    return F.array_compact(F.array(*keys))
+def _first_shared_key(special: Column) -> Column:
+    """The first of the special keys that `entry` and `provider` have in common."""
+    a, b = F.col("entry"), F.col("provider")
+
+    def same(number: int, fields: tuple[str, ...]) -> Column:
+        return reduce(and_, [a[f] == b[f] for f in fields],
+                      _has(special, number) & a["type"].eqNullSafe(b["type"]) & a["first"].eqNullSafe(b["first"]))
+
+    return F.coalesce(*[F.when(same(number, fields), number) for number, fields in enumerate(KEYS)])
 
 
 def _agreement(holders: Column, rare_specialty: Column) -> list[Column]:
@@ -114,21 +137,30 @@ def learn_weights(patterns: pd.DataFrame, iterations: int = ITERATIONS) -> tuple
     return float(prior), [w.tolist() for w in weights]
 
 
-def candidate_pairs(roster: DataFrame, providers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """(entry_id, npi) of entries and providers that share a key, with their levels of agreement."""
-    entries = _comparable(roster).select(ENTRY, F.col("who").alias("entry"), F.explode(_keys()).alias("key"))
-    asked = broadcast_if_small(entries.select("key").distinct())
-    known = (_comparable(providers).select("npi", F.col("who").alias("provider"), F.explode(_keys()).alias("key"))
-             .join(asked, "key", "left_semi"))
-    holders = known.groupBy("key").agg(F.count("*").alias("holders"))
-    special = known.join(holders.where(F.col("holders") <= max_holders), "key").drop("holders")
+def candidate_pairs(entries: DataFrame, providers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """(entry_id, npi) of entries and providers that share a key, with their levels of agreement.
+
+    `entries` has entry_id and `entry`, `providers` npi and `provider`, the compared values.  Keys are counted
+    and chosen without these values.  Each pair is met at every key it shares but kept at the first, so
+    pairs, which are many more than entries, are never shuffled.
+    """
+    asked = entries.select(F.explode(F.array_compact(_keys("entry"))).alias("key")).distinct()
+    held = (providers.select("npi", F.posexplode(_keys("provider")).alias("number", "key"))
+            .join(broadcast_if_small(asked), "key", "left_semi"))
+    holders = held.groupBy("key").agg(F.count("npi").alias("holders"))
+    special = (held.join(holders.where(F.col("holders") <= max_holders), "key")
+               .groupBy("npi").agg(F.bit_or(F.expr("shiftleft(1, number)")).alias("special")))
+    known = (providers.join(special, "npi")
+             .select("npi", "provider", "special", F.posexplode(_keys("provider", F.col("special"))).alias("number", "key"))
+             .where(F.col("key").isNotNull()))
     by_name = F.xxhash64(F.lit(0), F.col("entry.type"), F.col("entry.first"), F.col("entry.name"))
-    pairs = (entries.join(special, "key").drop("key").dropDuplicates([ENTRY, "npi"])
-             .withColumn("name_key", by_name)
-             .join(holders.withColumnRenamed("key", "name_key"), "name_key", "left"))
+    named = (entries.withColumn("name_key", by_name)
+             .join(holders.withColumnRenamed("key", "name_key"), "name_key", "left")
+             .select(ENTRY, "entry", "holders", F.explode(F.array_compact(_keys("entry"))).alias("key")))
+    pairs = named.join(known, "key").where(_first_shared_key(F.col("special")) == F.col("number"))
     total = providers.count()
-    common = [row[0] for row in providers.groupBy("primary_taxonomy_code").count()
-              .where(F.col("count") * 50 > total).select("primary_taxonomy_code").collect()]  # at most 50
+    common = [row[0] for row in providers.groupBy("provider.specialty").count()
+              .where(F.col("count") * 50 > total).select("specialty").collect()]  # at most 50
     rare = ~F.col("entry.specialty").isin(common)
     levels = _agreement(F.coalesce("holders", F.lit(1)), rare)
     return pairs.select(ENTRY, "npi", *(level.cast("int").alias(c) for c, level in zip(COMPARED, levels)))
@@ -142,9 +174,15 @@ def match_roster(roster: DataFrame, providers: DataFrame, min_score: float = MIN
     candidates and none; both are NULL when it is below `min_score`.  Case and surrounding or repeated white space
     do not matter.  An entry without name and address matches nobody.
     """
-    path = f"{new_run_dir(roster.sparkSession, 'roster')}/pairs"
-    candidate_pairs(roster, providers).write.parquet(path)
-    pairs = roster.sparkSession.read.parquet(path)
+    run = new_run_dir(roster.sparkSession, "roster")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:  # each is read several times
+        rows.write.parquet(f"{run}/{name}")
+        return roster.sparkSession.read.parquet(f"{run}/{name}")
+
+    entries = stored(_comparable(roster).select(ENTRY, F.col("who").alias("entry")), "entries")
+    known = stored(_comparable(providers).select("npi", F.col("who").alias("provider")), "providers")
+    pairs = stored(candidate_pairs(entries, known), "pairs")
     prior, weights = learn_weights(pairs.groupBy(*COMPARED).agg(F.count("*").alias("pairs")).toPandas())
     odds = F.lit(prior)
     for field, worth in zip(COMPARED, weights):
@@ -153,5 +191,5 @@ def match_roster(roster: DataFrame, providers: DataFrame, min_score: float = MIN
             .agg(F.max_by("npi", F.struct("odds", "npi")).alias("npi"),
                  (F.max("odds") / (1 + F.sum("odds"))).alias("score"))
             .where(F.col("score") >= min_score))
-    return (roster.select(ENTRY).join(best, ENTRY, "left")
+    return (entries.select(ENTRY).join(best, ENTRY, "left")
             .select(ENTRY, F.col("npi").alias("matched_npi"), "score"))

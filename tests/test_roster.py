@@ -2,7 +2,9 @@
 
 import random
 
-from regiscope.plans.roster import ENTRY, ROSTER_COLS, match_roster
+from pyspark.sql import functions as F
+
+from regiscope.plans.roster import ENTRY, ROSTER_COLS, _comparable, candidate_pairs, match_roster
 from tests.builders import as_table
 
 _SCHEMA = ", ".join(f"{c} {'int' if c == 'entity_type_code' else 'string'}" for c in ROSTER_COLS)
@@ -59,3 +61,14 @@ def test_moved_and_renamed_providers_are_found(spark):
 def test_an_empty_roster(spark):
     providers = _table(spark, [("n", _provider(random.Random(1)))], "npi")
     assert match_roster(_table(spark, [], ENTRY), providers).collect() == []
+
+
+def test_pairs_that_share_several_keys_come_once_without_a_shuffle_of_pairs(spark):
+    rng = random.Random(3)
+    rows = {f"n{i}": _provider(rng, i % 4 > 0) for i in range(50)}
+    entries = _comparable(_table(spark, rows.items(), ENTRY)).select(ENTRY, F.col("who").alias("entry"))
+    providers = _comparable(_table(spark, rows.items(), "npi")).select("npi", F.col("who").alias("provider"))
+    pairs = candidate_pairs(entries, providers)
+    found = [(r[ENTRY], r["npi"]) for r in pairs.collect()]
+    assert len(found) == len(set(found)) and {(k, k) for k in rows} <= set(found)
+    assert f"Aggregate [{ENTRY}" not in pairs._jdf.queryExecution().optimizedPlan().toString()
