@@ -45,16 +45,27 @@ def name_features(rows: DataFrame) -> DataFrame:
 FEATURES = [f"f_{c}" for c in NAME_FIELDS] + ["f_business_word", "f_org_words"]
 
 
+def feature_counts(training: DataFrame) -> DataFrame:
+    """How many `providers` have each combination of label and features."""
+    return (name_features(training).groupBy("label", *FEATURES)
+            .agg(F.count(F.lit(1)).cast("double").alias("providers")))
+
+
 def train_entity_model(training: DataFrame) -> tuple[float, list[float]]:
     """Intercept and weights learned from rows with `label` 1.0 (organization) or 0.0 (individual).
 
+    Rows with the same features and label are counted and learned from as one row of that weight, so
+    the fit passes over the few combinations that occur, however many providers there are.
     Only the numbers are returned: a fitted model keeps its training summary, and with it the
     session, which cannot be sent to executors.
     """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0)])
-    model = pipeline.fit(name_features(training)).stages[-1]
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="providers", maxIter=50,
+                           regParam=0.0)])
+    counts = feature_counts(training).persist()  # the fit reads them several times
+    model = pipeline.fit(counts).stages[-1]
+    counts.unpersist()
     return float(model.intercept), [float(w) for w in model.coefficients]
 
 

@@ -46,3 +46,11 @@ def test_entity_type_inference_after_an_observed_write(spark, scratch_dir):
     assert out.columns == ["npi", "predicted_type", "p_organization"]
     assert rows and all(0.0 <= r["p_organization"] <= 1.0 for r in rows)
     assert {r["predicted_type"] for r in rows} <= {"Individual", "Organization"}
+
+
+def test_equal_rows_are_learned_from_as_one(spark):
+    valid = screen_registry(read_table(spark, os.path.join(data_root(), "sf0.001"), "npi_registry")).valid
+    counts = inference.feature_counts(inference.training_rows(valid))
+    rows = counts.collect()
+    assert sum(r["providers"] for r in rows) == valid.count() > 2 * len(rows)
+    assert len({tuple(r[c] for c in ["label", *inference.FEATURES]) for r in rows}) == len(rows)
