@@ -9,15 +9,16 @@ Rules, in the order a row is tested (a row gets the first one it breaks):
 * duplicate_npi: another distinct row passing the rules above has the same trimmed NPI.
 
 Exact repeats of a raw row count once.  The first four rules are row-local expressions.
-The duplicate rule needs NPI counts, which are computed on the NPI column alone (a narrow
-shuffle with map-side partial counts); only rows of repeated NPIs, usually few, are then
-compared column by column.  The full registry is never shuffled.
+The duplicate rule first counts the rows of each NPI, reading the NPI column alone (a narrow
+shuffle with map-side partial counts).  Rows that break a rule or share their NPI, usually few, are
+kept aside and compared column by column.  All others are passed on as they are read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,29 +89,29 @@ def screen_registry(raw: DataFrame, check_duplicates: bool = True,
     """
     cols = raw.columns
     rows = raw.withColumn(KEY, npi_key(F.col("npi"))).withColumn("_reason", row_rule_reason())
-    rule_failed = (rows.where(F.col("_reason").isNotNull())
-                   .groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("rows"))
-                   .withColumnRenamed("_reason", "reason"))
-    passing = rows.where(F.col("_reason").isNull()).drop("_reason")
-    if empty_text:
-        text = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
-        passing = passing.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
-                                   if c in text and c != "npi" else F.col(c) for c in cols], KEY)
+    passes = F.col("_reason").isNull()
+    text = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"} - {"npi"}
+    stored = [F.coalesce(F.col(c), F.lit("")).alias(c) if empty_text and c in text else F.col(c) for c in cols]
     if not check_duplicates:
-        valid = passing.dropDuplicates(cols)
-        return Screened(valid, rule_failed)
+        failed = rows.where(~passes).groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("rows"))
+        return Screened(rows.where(passes).select(*stored, KEY).dropDuplicates(cols),
+                        failed.withColumnRenamed("_reason", "reason"))
 
-    repeated = (passing.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (raw.where(is_valid_npi(F.col("npi"))).groupBy(npi_key(F.col("npi")).alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(KEY, F.lit(True).alias("_multi")))
-    marked = passing.join(broadcast_if_small(repeated, persist=True), KEY, "left")
-    singles = marked.where(F.col("_multi").isNull()).drop("_multi")
-    multi = (marked.where(F.col("_multi")).groupBy(*cols, KEY)
-             .agg(F.count(F.lit(1)).alias("_rows")))
+    marked = rows.join(broadcast_if_small(repeated, persist=True), KEY, "left")
+    singles = marked.where(passes & F.col("_multi").isNull()).select(*stored, KEY)
+    # Both outcomes read these rows, so they are told apart from the others once.
+    aside = (marked.where(~passes | F.col("_multi")).groupBy(*cols, KEY, "_reason")
+             .agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK))
+    rule_failed = aside.where(~passes).select(*cols, F.col("_reason").alias("reason"), "rows")
+    multi = aside.where(passes).select(*stored, KEY, "rows")
+    if empty_text:  # rows that differed only in NULL and '' are now equal
+        multi = multi.groupBy(*cols, KEY).agg(F.sum("rows").alias("rows"))
     variants = multi.groupBy(KEY).agg(F.count(F.lit(1)).alias("_variants"))
     multi = multi.join(variants, KEY)
     valid = singles.unionByName(multi.where(F.col("_variants") == 1).select(*cols, KEY))
-    dup_failed = multi.where(F.col("_variants") > 1).select(
-        *cols, F.lit(DUPLICATE_NPI).alias("reason"), F.col("_rows").alias("rows"))
+    dup_failed = multi.where(F.col("_variants") > 1).select(*cols, F.lit(DUPLICATE_NPI).alias("reason"), "rows")
     return Screened(valid, rule_failed.unionByName(dup_failed))
 
 

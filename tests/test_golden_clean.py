@@ -1,5 +1,7 @@
 """A hand-worked case for the cleaning job: one registry row per edge case."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +154,16 @@ def test_no_python_udf_and_no_provider_shuffle_join(inputs):
     plan = clean_registry(registry, lookups)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_rows_set_aside_are_read_once_for_both_outcomes(spark):
+    rows = [{"npi": npi, "entity_type_code": code, "provider_city": city} for npi, code, city in [
+        ("1000000001", "1", "A"), ("1000000002", "1", "A"), ("1000000002", "1", "A"), ("1000000003", "1", "A"),
+        ("1000000003", "1", "B"), ("1000000004", "1", "A"), ("1000000004", "9", "A"), ("12", "1", "A")]]
+    screened = screen_registry(registry_rows(spark, rows))
+    assert sorted((r["npi"], r["reason"], r["rows"]) for r in screened.failed.collect()) == [
+        ("1000000003", "duplicate_npi", 1), ("1000000003", "duplicate_npi", 1),
+        ("1000000004", "entity_code_value", 1), ("12", "npi_format", 1)]
+    assert sorted(r["npi"] for r in screened.valid.collect()) == ["1000000001", "1000000002", "1000000004"]
+    plan = screened.valid._jdf.queryExecution().withCachedData().toString()
+    assert len(re.findall(r"(?<!InMemory)Relation \[", plan)) == 1
