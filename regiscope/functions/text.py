@@ -34,11 +34,6 @@ def squeeze_whitespace(c: Column) -> Column:
     return strip_whitespace(F.regexp_replace(c, _WHITESPACE_RUN, " "))
 
 
-def stored_length(c: Column) -> Column:
-    """Length in characters, ignoring trailing spaces, as a fixed-width text column counts it."""
-    return F.length(F.rtrim(c))
-
-
 def is_blank(c: Column) -> Column:
     """True for NULL or ''."""
     return c.isNull() | (c == "")

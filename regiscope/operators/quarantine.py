@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from regiscope.functions.codes import (entity_code_is_known, entity_code_is_numeric,
                                        is_valid_npi, npi_key)
-from regiscope.functions.text import stored_length
 from regiscope.operators.joins import broadcast_if_small
 from regiscope.schemas import STAGING_WIDTHS
 
@@ -41,19 +40,11 @@ KEY = "_npi"
 def too_long(widths: dict[str, int] = STAGING_WIDTHS) -> Column:
     """True when any kept column is longer than its stored width; never NULL.
 
-    Columns are grouped by width and tested with one `greatest` per width, which keeps the
-    expression small enough for whole-stage code generation; trailing spaces are only
-    trimmed off values already longer than the width.
+    A column is too long when something other than spaces follows its first `width` characters.  What
+    follows in all columns is tested at once: a test per column generates a method that the JVM only
+    interprets, which takes several times as long.
     """
-    by_width: dict[int, list[str]] = {}
-    for c, w in widths.items():
-        by_width.setdefault(w, []).append(c)
-    cond = F.lit(False)
-    for w, cs in by_width.items():
-        lengths = [F.when(F.length(F.col(c)) > w, stored_length(F.col(c))) for c in cs]
-        longest = lengths[0] if len(lengths) == 1 else F.greatest(*lengths)
-        cond = cond | F.coalesce(longest > w, F.lit(False))
-    return cond
+    return F.rtrim(F.concat_ws("", *[F.substr(F.col(c), F.lit(w + 1)) for c, w in widths.items()])) != ""
 
 
 def row_rule_reason() -> Column:
@@ -100,10 +91,13 @@ def screen_registry(raw: DataFrame, check_duplicates: bool = True,
     repeated = (raw.where(is_valid_npi(F.col("npi"))).groupBy(npi_key(F.col("npi")).alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(KEY, F.lit(True).alias("_multi")))
     marked = rows.join(broadcast_if_small(repeated, persist=True), KEY, "left")
-    singles = marked.where(passes & F.col("_multi").isNull()).select(*stored, KEY)
-    # Both outcomes read these rows, so they are told apart from the others once.
     aside = (marked.where(~passes | F.col("_multi")).groupBy(*cols, KEY, "_reason")
              .agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK))
+    # Other rows are told by their NPI, so that the widths of their columns are not tested again.
+    aside_npis = aside.where(passes | (F.col("_reason") == TOO_LONG)).select(KEY)
+    singles = (raw.where(is_valid_npi(F.col("npi")) & entity_code_is_known(F.col("entity_type_code")))
+               .withColumn(KEY, npi_key(F.col("npi")))
+               .join(broadcast_if_small(aside_npis), KEY, "left_anti").select(*stored, KEY))
     rule_failed = aside.where(~passes).select(*cols, F.col("_reason").alias("reason"), "rows")
     multi = aside.where(passes).select(*stored, KEY, "rows")
     if empty_text:  # rows that differed only in NULL and '' are now equal

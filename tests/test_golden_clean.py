@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiscope.operators.geography import county_rule_disagreements, zip_candidates
-from regiscope.operators.quarantine import registry_quarantine, screen_registry
+from regiscope.operators.quarantine import registry_quarantine, row_rule_reason, screen_registry, too_long
 from regiscope.plans.clean import Lookups, clean_registry
 from regiscope.plans.reports import county_coverage_stats
 from regiscope.sources.census import census_population_rows
@@ -167,3 +167,16 @@ def test_rows_set_aside_are_read_once_for_both_outcomes(spark):
     assert sorted(r["npi"] for r in screened.valid.collect()) == ["1000000001", "1000000002", "1000000004"]
     plan = screened.valid._jdf.queryExecution().withCachedData().toString()
     assert len(re.findall(r"(?<!InMemory)Relation \[", plan)) == 1
+
+
+def test_widths_ignore_trailing_spaces_only(spark):
+    rows = [("abc", None), ("abc  ", ""), ("ab  c", "x"), (None, "xy  "), ("äöü ", "é"), (None, "é  y"), (None, None)]
+    df = spark.createDataFrame(rows, "a string, b string").select(too_long({"a": 3, "b": 1}))
+    assert [r[0] for r in df.collect()] == [False, False, True, True, False, True, False]
+
+
+def test_row_rules_fit_a_method_that_the_jvm_compiles(spark, capsys, tmp_path):
+    registry_rows(spark, [{"npi": "1000000001"}]).write.parquet(f"{tmp_path}/rows")
+    spark.read.parquet(f"{tmp_path}/rows").where(row_rule_reason().isNotNull()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
