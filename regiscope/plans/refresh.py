@@ -25,6 +25,7 @@ from regiscope.plans.views import export_view
 from regiscope.schemas import (COUNTY_NAME_COLS, CROSSWALK_RATIO_COLS, CROSSWALK_TEXT_COLS,
                                PUBLISHED_HEADERS, REGISTRY_COLS, TAXONOMY_COLS)
 from regiscope.sinks.csv import export_csv_quoted
+from regiscope.sinks.files import copying_wide_rows
 from regiscope.sinks.store import TableStore
 from regiscope.sources.crosswalk import county_names, load_zip_county
 from regiscope.sources.csv import bind_headers, read_csv_text
@@ -99,8 +100,9 @@ def registry_refresh_run(spark: SparkSession, inputs: RefreshInputs, out_root: s
         ("zip_county_loaded", "zip_county", inputs.zip_county, load_zip_county),
         ("county_names_loaded", "ssa_fips_state_county", inputs.county_names, county_names),
     ]
-    for stage, table, df, prepare in staging:
-        stages.append((stage, 0 if df is None else store.write(table, prepare(df))))
+    with copying_wide_rows(spark):
+        for stage, table, df, prepare in staging:
+            stages.append((stage, 0 if df is None else store.write(table, prepare(df))))
     stages.append(("census_loaded", 0 if inputs.census_payloads is None
                    else append_census_replies(store, inputs.census_payloads)))
 

@@ -21,7 +21,7 @@ from regiscope.plans.deactivations import deactivation_flags, deactivation_rows,
 from regiscope.plans.updates import cleaned_winners, invalid_update_rows
 from regiscope.schemas import CLEAN_COLS
 from regiscope.sinks.store import TableStore
-from regiscope.sources.census import census_population_load, good_payloads
+from regiscope.sources.census import census_population_load
 
 CLEAN_TABLE = "nppes_providers_clean"
 FLAGGED_TABLE = "nppes_providers_flagged"
@@ -42,14 +42,12 @@ class MergeReport:
 
 
 def append_census_replies(store: TableStore, payloads: DataFrame) -> int:
-    """Append the county rows of each good reply in one commit, oldest first; rows appended.
+    """Append the county rows of all good replies in one commit, oldest first; rows appended.
 
     A reply that was appended before adds its rows again.
     """
-    good = good_payloads(payloads).orderBy("fetched_at", "payload_id").select("payload_id")
-    appended = sum(store.write(CENSUS_TABLE, census_population_load(
-        payloads.where(F.col("payload_id") == reply["payload_id"])), append=True)
-        for reply in good.toLocalIterator())
+    appended = store.write(CENSUS_TABLE, census_population_load(
+        payloads.orderBy("fetched_at", "payload_id")), append=True)
     _log.info("census rows appended: %d", appended)
     return appended
 

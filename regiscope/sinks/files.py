@@ -1,12 +1,31 @@
-"""Join the files that executors wrote in parallel into one file."""
+"""Help with writing files: copies of wide tables, and one file made of many parts."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _BUFFER = 1 << 20
+_WHOLE_STAGE = "spark.sql.codegen.wholeStage"
+
+
+@contextmanager
+def copying_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Copy the rows of wide tables a few columns at a time, for the writes of this block.
+
+    Spark otherwise generates one method that copies a whole row.  With dozens of text columns, the JVM
+    optimizes it late or never, and runs it several times slower until then.  This is for plain copies:
+    columns that are computed take longer this way.
+    """
+    before = spark.conf.get(_WHOLE_STAGE)
+    spark.conf.set(_WHOLE_STAGE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_WHOLE_STAGE, before)
 
 
 def join_parts(spark: SparkSession, folder: str, target: str, first_line: str) -> None:

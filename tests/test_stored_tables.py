@@ -57,6 +57,31 @@ def test_census_replies_are_appended(spark, scratch_dir):
         "North", "North", "South", "South"]
 
 
+def test_census_replies_are_appended_in_one_commit(spark, scratch_dir):
+    header = ["NAME", "B01001_001E", "state", "county"]
+    replies = census_payloads(spark, [(i, f"2025-01-{30 - i} 00:00:00", 200, [header, [f"C{i}", "5", "01", "001"]])
+                                      for i in range(1, 21)])
+    store = TableStore(spark, scratch_dir)
+    assert stored.append_census_replies(store, replies) == 20
+    assert len(store.current_paths(stored.CENSUS_TABLE)) == 1
+    assert sorted(r["payload_id"] for r in store.read(stored.CENSUS_TABLE).collect()) == list(range(1, 21))
+
+
+def test_refresh_copies_the_registry_a_few_columns_at_a_time(spark, sf001, scratch_dir, monkeypatch):
+    setting = "spark.sql.codegen.wholeStage"
+    before, during = spark.conf.get(setting), {}
+
+    def write_nothing(self, name, df, **options):
+        during[name] = spark.conf.get(setting)
+        return 0
+
+    monkeypatch.setattr(TableStore, "write", write_nothing)
+    with pytest.raises(ValueError, match="no stored copy"):
+        refresh.registry_refresh_run(spark, refresh.stored_inputs(spark, sf001), scratch_dir)
+    assert during["npi_registry"] == "false"
+    assert during[stored.CENSUS_TABLE] == spark.conf.get(setting) == before
+
+
 def test_refresh_keeps_tables_of_absent_inputs(spark, sf001, scratch_dir):
     inputs = refresh.stored_inputs(spark, sf001)
     refresh.registry_refresh_run(spark, inputs, scratch_dir, export_csv=False)
